@@ -46,7 +46,7 @@ def date_literal(value: date) -> Column:
 def parse_day_month_year(c: str | Column) -> Column:
     """Midnight of a ``d/M/yyyy`` date, or NULL for any other text or an impossible date."""
     text = col(c)
-    parsed = F.try_to_date(text, F.lit("d/M/yyyy"))
+    parsed = F.try_to_date(text, "d/M/yyyy")
     return F.when(text.rlike(DAY_MONTH_YEAR_PATTERN), parsed).cast("timestamp_ntz")
 
 
