@@ -63,3 +63,9 @@ def intake_responses(classified: DataFrame, numbered: DataFrame) -> DataFrame:
     accepted = numbered.select("arrival_seq", F.lit(0).alias("result_code"),
                                F.lit(None).cast("string").alias("reason"), "id_record")
     return rejected.unionByName(accepted)
+
+
+def intake_counts(classified: DataFrame) -> DataFrame:
+    """``received_day, reason, requests``: outcomes per receipt day (NULL reason = accepted)."""
+    return classified.groupBy(F.to_date("received_at").alias("received_day"), "reason") \
+        .agg(F.count(F.lit(1)).alias("requests"))
