@@ -32,6 +32,15 @@ def spark():
     yield session
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def table_dir(request) -> str:
+    """The sf0.01 tables, and a small copy with NULLs, repeated rows and repeated keys."""
+    path = data_dir(request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return data_dir("sf0.01")

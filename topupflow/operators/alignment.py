@@ -65,13 +65,15 @@ def source_lines(lines: DataFrame, source: str) -> DataFrame:
     return lines.filter(F.col("batch_source_name") == F.lit(source))
 
 
-def assign_sequence(lines: DataFrame, assignments: DataFrame, p: AlignmentParams) -> DataFrame:
+def assign_sequence(lines: DataFrame, assignments: DataFrame, p: AlignmentParams,
+                    active: DataFrame | None = None) -> DataFrame:
     """Pairs of a source line and an active assignment of its type name.
 
     Returns ``line_id, doc_sequence_id, trx_number, trx_date``; a line with
-    two active sequences appears twice, one with none not at all.
+    two active sequences appears twice, one with none not at all.  ``active``
+    may pass in assignments already filtered by :func:`active_assignments`.
     """
-    active = active_assignments(assignments, p)
+    active = active if active is not None else active_assignments(assignments, p)
     return (source_lines(lines, p.source)
             .select("line_id", "trx_number", "trx_date", "cust_trx_type_name")
             .join(active, F.col("cust_trx_type_name") == F.col("category_code"))
@@ -79,14 +81,15 @@ def assign_sequence(lines: DataFrame, assignments: DataFrame, p: AlignmentParams
 
 
 def posted_history(posted: DataFrame, types: DataFrame, sources: DataFrame,
-                   assignments: DataFrame, p: AlignmentParams) -> DataFrame:
+                   assignments: DataFrame, p: AlignmentParams,
+                   active: DataFrame | None = None) -> DataFrame:
     """Posted invoices of the source, each paired with the sequences its type numbers under.
 
     Returns ``customer_trx_id, doc_sequence_id, trx_date``.  Repeated posted
     rows stay repeated.  The source must match on both ``batch_source_id`` and
     ``org_id``; types map to sequences through their name.
     """
-    active = active_assignments(assignments, p)
+    active = active if active is not None else active_assignments(assignments, p)
     type_sequences = broadcast_if_small(
         types.select("cust_trx_type_id", F.col("name").alias("category_code"))
         .join(active, "category_code")
@@ -280,8 +283,9 @@ class AlignmentResult:
 def align_dates(lines: DataFrame, posted: DataFrame, types: DataFrame, sources: DataFrame,
                 assignments: DataFrame, p: AlignmentParams) -> AlignmentResult:
     """The whole alignment as lazy DataFrames; nothing runs until an output is used."""
-    pairs = assign_sequence(lines, assignments, p)
-    history = posted_history(posted, types, sources, assignments, p)
+    active = active_assignments(assignments, p)
+    pairs = assign_sequence(lines, assignments, p, active)
+    history = posted_history(posted, types, sources, assignments, p, active)
     posted_max = latest_posted_date(history)
     by_month = latest_pending_date_by_month(pairs)
     classified = classify_date_case(date_context(pairs, by_month, posted_max))
