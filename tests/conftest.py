@@ -12,6 +12,7 @@ import tempfile
 import pytest
 
 from topupflow.session import build_session
+from topupflow.sources import ensure_work_root
 
 
 def data_dir(scale: str) -> str:
@@ -23,12 +24,9 @@ def spark():
     extra = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
     session = build_session("local[8]", app_name="topupflow-tests", extra=extra)
     session.sparkContext.setLogLevel("ERROR")
-    # Outputs go under spark.checkpoint.dir; tests choose their own only when
-    # the environment has not named one.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch)
+    # Outputs go under spark.checkpoint.dir; tests choose their own folder
+    # only when the environment names none.
+    ensure_work_root(session, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
 
 

@@ -76,6 +76,20 @@ def work_root(spark: SparkSession) -> str:
     raise ValueError("set spark.checkpoint.dir (or spark.topupflow.warehouse) to a shared folder")
 
 
+def ensure_work_root(spark: SparkSession, fallback: str) -> str:
+    """Use ``fallback`` for job outputs only when the session names no shared folder.
+
+    ``spark.checkpoint.dir`` can only be set before the session starts, so
+    the fallback goes into ``spark.topupflow.warehouse``, and checkpoints go
+    there too.
+    """
+    if not any(spark.conf.get(k, None) for k in ("spark.topupflow.warehouse",
+                                                 "spark.checkpoint.dir")):
+        spark.conf.set("spark.topupflow.warehouse", fallback)
+        spark.sparkContext.setCheckpointDir(fallback)
+    return work_root(spark)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; nothing is ever written twice."""
     stamp = datetime.now().strftime("%Y%m%dT%H%M%S")
