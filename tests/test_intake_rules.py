@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from topupflow.operators.intake import classify_intake, stage_rows
-from topupflow.operators.keys import number_consecutively
+from topupflow.operators.keys import number_consecutively, split_into_ranges
 from topupflow.sources.schemas import REQUESTS, STAGING
 
 T0 = datetime(2025, 11, 1, 8, 0, 0)
@@ -96,6 +96,26 @@ def test_numbering_across_buckets_matches_a_plain_rank(spark):
     assert got == {s: 10 + i + 1 for i, s in enumerate(sorted(seqs))}
 
 
+def test_ranges_stay_even_when_arrival_numbers_cluster(spark):
+    # a dense run, one huge gap, then a tight cluster: equal-width ranges would
+    # put nearly every row into the first one
+    seqs = list(range(1, 1201)) + [10**15 + i for i in range(300)]
+    df = spark.createDataFrame([(s,) for s in seqs], "arrival_seq long").repartition(6)
+    sizes = [r["count"] for r in split_into_ranges(df, "arrival_seq", len(seqs), 100)
+             .groupBy("_bucket").count().collect()]
+    assert sum(sizes) == len(seqs) and max(sizes) <= 200
+    got = {r.arrival_seq: r.id_record
+           for r in number_consecutively(df, "arrival_seq", 0, rows_per_bucket=100).collect()}
+    assert got == {s: i + 1 for i, s in enumerate(sorted(seqs))}
+
+
+def test_rows_without_arrival_number_keep_a_null_id(spark):
+    df = spark.createDataFrame([(3,), (None,), (1,)], "arrival_seq long")
+    got = sorted((r.arrival_seq or 0, r.id_record or 0)
+                 for r in number_consecutively(df, "arrival_seq", 5).collect())
+    assert got == [(0, 0), (1, 6), (3, 7)]
+
+
 def test_result_does_not_depend_on_partitioning(spark, classified):
     requests = spark.createDataFrame([c[0] for c in reversed(CASES)], REQUESTS).repartition(7)
     staging = spark.createDataFrame(STAGING_ROWS, STAGING).repartition(3)

@@ -109,6 +109,21 @@ def test_files_per_owner_round_trip(spark, run):
     assert blank[0].start_date == "29/04/2024 21:00:00"
 
 
+def test_copies_of_one_row_spread_over_several_files(spark):
+    copies = [error("XTU_TOPUP_PKG", "E001")] * 12
+    # adaptive execution would merge these tiny parts back into one write task
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        run = run_error_report(_tables(spark, copies), AS_OF, rows_per_file=3)
+    finally:
+        spark.conf.set(key, before)
+    parts = _read_files(f"{run.out_dir}/reports/owner_key=AR")
+    rows = [len(p.splitlines()) - 1 for p in parts]
+    assert sum(rows) == 12 and len(parts) >= 2
+
+
 def test_no_errors_means_no_files_and_no_mail(spark):
     empty = run_error_report(_tables(spark, [error("XTU_TOPUP_PKG", "E999")]), AS_OF)
     assert empty.outbox.count() == 0 and empty.manifest.count() == 0

@@ -11,12 +11,18 @@ skew-join splitting.  Rows with a NULL key are kept out of keyed shuffles.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Target size of one numbering bucket; the bucket table holds at most
-# rows / ROWS_PER_BUCKET + 1 rows, which bounds its broadcast.
+# Target size of one numbering range.  The range table holds at most
+# MAX_BUCKETS rows, which bounds its broadcast and the list of range bounds
+# the driver keeps; past MAX_BUCKETS * ROWS_PER_BUCKET rows the ranges grow.
 ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 100_000
+# Rank error allowed for each range bound, as a share of one range.
+QUANTILE_ERROR_SHARE = 0.25
+MIN_QUANTILE_ERROR = 1e-6
 
 
 def key_counts(df: DataFrame, key: str, out: str) -> DataFrame:
@@ -56,29 +62,51 @@ def first_valid_wins(df: DataFrame, key: str, order: str, valid: str | None = No
             .withColumn(out, F.coalesce(out, F.lit(False))))
 
 
+def split_into_ranges(df: DataFrame, order: str, rows: int, rows_per_bucket: int,
+                      out: str = "_bucket") -> DataFrame:
+    """Adds ``out``, a range number that never decreases as ``order`` grows.
+
+    Range bounds are approximate quantiles of ``order``, so each range holds
+    about ``rows_per_bucket`` of the ``rows`` rows however the values cluster
+    or leave gaps.  The quantile error only makes ranges uneven; it never
+    breaks their order.
+    """
+    buckets = min(MAX_BUCKETS, max(1, -(-rows // rows_per_bucket)))
+    if buckets == 1:
+        return df.withColumn(out, F.lit(0.0))
+    probabilities = [i / buckets for i in range(1, buckets)]
+    error = max(MIN_QUANTILE_ERROR, QUANTILE_ERROR_SHARE / buckets)
+    bounds = sorted({float(b) for b in df.approxQuantile(order, probabilities, error)})
+    splits = [float("-inf"), *bounds, float("inf")]
+    return Bucketizer(splits=splits, inputCol=order, outputCol=out).transform(df)
+
+
 def number_consecutively(df: DataFrame, order: str, start: int, out: str = "id_record",
                          rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Adds ``out = start + rank by order`` (1-based), consecutive and partition-independent.
 
-    Rows are cut into value ranges of ``order`` sized for about
-    ``rows_per_bucket`` rows each; each range is ranked within itself, and a
-    running sum over the (small) table of range counts supplies its offset.
-    No step ranks all rows in one task.  ``order`` must be unique.
+    Rows are cut into ranges of ``order`` holding about ``rows_per_bucket``
+    rows each (see :func:`split_into_ranges`); each range is ranked within
+    itself, and a running sum over the small table of range counts supplies
+    its offset.  The ranks are exact whatever the range sizes, and no step
+    ranks all rows in one task.  ``order`` must be unique; rows where it is
+    NULL get a NULL ``out``.
     """
-    lo, hi, n = df.agg(F.min(order), F.max(order), F.count(F.lit(1))).first()
+    unordered = df.filter(F.col(order).isNull()).withColumn(out, F.lit(None).cast("bigint"))
+    ordered = df.filter(F.col(order).isNotNull())
+    n = ordered.count()
     if not n:
-        return df.withColumn(out, F.lit(None).cast("bigint"))
-    buckets = max(1, -(-n // rows_per_bucket))
-    width = max(1, -(-(hi - lo + 1) // buckets))
-    bucketed = df.withColumn("_bucket", F.expr(f"({order} - {lo}) div {width}"))
+        return unordered
+    bucketed = split_into_ranges(ordered, order, n, rows_per_bucket)
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
                .select("_bucket", F.coalesce(F.sum("_rows").over(before), F.lit(0))
                        .alias("_offset")))
     rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(order))
-    return (bucketed.join(F.broadcast(offsets), "_bucket")
-            .withColumn(out, (F.lit(start) + F.col("_offset") + rank).cast("bigint"))
-            .drop("_bucket", "_offset"))
+    numbered = (bucketed.join(F.broadcast(offsets), "_bucket")
+                .withColumn(out, (F.lit(start) + F.col("_offset") + rank).cast("bigint"))
+                .drop("_bucket", "_offset"))
+    return numbered.unionByName(unordered)
 
 
 def record_id_watermark(*tables: DataFrame, stored: DataFrame | None = None) -> DataFrame:
