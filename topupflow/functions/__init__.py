@@ -5,10 +5,10 @@ from topupflow.functions.columns import (DAY_MASK, FILE_STAMP_MASK, REPORT_TIMES
                                          hours_between, key_text, month_of, null_safe_differs,
                                          parse_day_month_year, parse_plain_decimal, program_token,
                                          retention_cutoff, shift_months, ts_literal)
-from topupflow.functions.sizing import broadcast_if_small
+from topupflow.functions.sizing import broadcast_if_small, hot_keys, join_to_keys
 
 __all__ = ["DAY_MASK", "FILE_STAMP_MASK", "REPORT_TIMESTAMP_MASK", "any_true", "blank_to_null",
-           "broadcast_if_small", "created_on_or_before", "date_literal", "hours_between",
-           "key_text", "month_of", "null_safe_differs", "parse_day_month_year",
-           "parse_plain_decimal", "program_token", "retention_cutoff", "shift_months",
-           "ts_literal"]
+           "broadcast_if_small", "created_on_or_before", "date_literal", "hot_keys",
+           "hours_between", "join_to_keys", "key_text", "month_of", "null_safe_differs",
+           "parse_day_month_year", "parse_plain_decimal", "program_token", "retention_cutoff",
+           "shift_months", "ts_literal"]

@@ -1,4 +1,4 @@
-"""Join-strategy helpers that keep broadcasts behind a size check."""
+"""Join-strategy helpers: broadcasts behind a size check, and hot keys split off."""
 
 from __future__ import annotations
 
@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 # book) are small by nature; beyond this many rows they are joined by shuffle.
 DIMENSION_ROW_LIMIT = 200_000
 
+# Keys holding at least this share of the rows count as hot.  There are at
+# most 1 / HOT_KEY_SHARE of them, which bounds what their join broadcasts.
+HOT_KEY_SHARE = 0.001
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only when it really holds at most ``max_rows`` rows.
@@ -20,3 +24,33 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> Da
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def hot_keys(rows: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
+    """Keys that may hold at least ``share`` of ``rows``: never misses one, may add a few.
+
+    One pass with no shuffle (Spark's frequent-items sketch); the list holds
+    at most ``1 / share`` keys.
+    """
+    found = rows.select(key).stat.freqItems([key], share).first()[0]
+    return [k for k in found if k is not None]
+
+
+def join_to_keys(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner",
+                 share: float = HOT_KEY_SHARE) -> DataFrame:
+    """``rows.join(per_key, key, how)`` for a ``per_key`` with one row per key.
+
+    A hot key would put all of its rows into one task of a shuffle join, and
+    ``per_key`` usually comes out of an aggregation already partitioned by
+    ``key``, so adaptive skew splitting cannot step in.  Rows of hot keys are
+    therefore joined to a broadcast of just those keys' rows (at most
+    ``1 / share`` of them), and only the other rows are shuffled.  Every row
+    is kept; NULL keys go with the other rows.
+    """
+    hot = hot_keys(rows, key, share)
+    if not hot:
+        return rows.join(per_key, key, how)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    hot_part = rows.filter(is_hot).join(F.broadcast(per_key.filter(is_hot)), key, how)
+    other = rows.filter(~is_hot).join(per_key.filter(~is_hot), key, how)
+    return hot_part.unionByName(other)

@@ -12,7 +12,8 @@ Plan shape: the assignment, type and source tables are dimensions and are
 broadcast behind a size check; the sequence-level maxima are partial/final
 aggregations; the per-document decision is one aggregation on
 ``trx_number``; and the rewrite is one join of the lines to one row per
-document.  Lines with a NULL document number never enter a shuffle keyed on
+document, with the lines of very large documents joined to a broadcast of
+just their decisions.  Lines with a NULL document number never enter a shuffle keyed on
 it, so they cannot pile into one task.
 """
 
@@ -24,7 +25,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topupflow.functions import DAY_MASK, broadcast_if_small, month_of, ts_literal
+from topupflow.functions import (DAY_MASK, broadcast_if_small, join_to_keys, month_of,
+                                 ts_literal)
 
 # The batch source, numbering method and set of books the alignment serves.
 DEFAULT_SOURCE = "TOPUP_AUTO"
@@ -206,7 +208,8 @@ def rewrite_lines(lines: DataFrame, decisions: DataFrame, source: str) -> DataFr
                .select("trx_number").distinct().withColumn("in_source", F.lit(True)))
     documents = numbers.join(decisions.select("trx_number", "case_no", "new_date"),
                              "trx_number", "left")
-    keyed = lines.filter(F.col("trx_number").isNotNull()).join(documents, "trx_number", "left")
+    keyed = join_to_keys(lines.filter(F.col("trx_number").isNotNull()), documents, "trx_number",
+                         "left")
     decided = F.col("case_no").isNotNull()
     new_trx = F.when(decided, F.col("new_date")).otherwise(F.col("trx_date"))
     saved = F.when(F.col("case_no").between(2, 7), F.date_format("trx_date", DAY_MASK)) \

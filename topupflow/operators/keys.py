@@ -5,8 +5,8 @@ Set-based, that becomes: count what the target already holds per key, let the
 first qualifying row of each new key win, and number the winners in arrival
 order.  Hot keys are expected (one key may hold a large share of the rows):
 per-key work is always a partial/final aggregation, and joins back to the
-rows either include a unique column in the key or rely on adaptive
-skew-join splitting.  Rows with a NULL key are kept out of keyed shuffles.
+rows either include a unique column in the key or send the rows of hot keys
+to a broadcast join of just those keys.  Rows with a NULL key are kept out of keyed shuffles.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from topupflow.functions.sizing import join_to_keys
+
 # Target size of one numbering range.  The range table holds at most
 # MAX_BUCKETS rows, which bounds its broadcast and the list of range bounds
 # the driver keeps; past MAX_BUCKETS * ROWS_PER_BUCKET rows the ranges grow.
@@ -38,7 +40,7 @@ def reject_replays(valid: DataFrame, staging: DataFrame, key: str = "transaction
     compare exactly.
     """
     counts = key_counts(staging.select(key), key, "staged_count")
-    joined = valid.join(counts, key, "left") \
+    joined = join_to_keys(valid, counts, key, "left") \
         .withColumn("staged_count", F.coalesce("staged_count", F.lit(0)).cast("bigint"))
     status = (F.when(F.col("staged_count") >= 2, F.lit("duplicate_ambiguous"))
               .when(F.col("staged_count") == 1, F.lit("duplicate"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topupflow.context import PROMOTE_PROCEDURE, RunContext
-from topupflow.functions import key_text, ts_literal
+from topupflow.functions import join_to_keys, key_text, ts_literal
 from topupflow.operators.errors import LEDGER_TABLE, STAGING_TABLE, error_rows
 from topupflow.operators.keys import key_counts
 from topupflow.operators.validation import LEDGER_CONSTRAINTS, quarantine_rows
@@ -37,8 +37,8 @@ def select_pending(staging: DataFrame) -> DataFrame:
 def flag_ledger_duplicates(pending: DataFrame, ledger: DataFrame) -> DataFrame:
     """Adds ``ledger_rows`` (ledger rows with the same id, 0 for NULL) and ``in_ledger``."""
     counts = key_counts(ledger.select("transaction_id"), "transaction_id", "ledger_rows")
-    keyed = pending.filter(F.col("transaction_id").isNotNull()).join(counts, "transaction_id",
-                                                                     "left")
+    keyed = join_to_keys(pending.filter(F.col("transaction_id").isNotNull()), counts,
+                         "transaction_id", "left")
     unkeyed = pending.filter(F.col("transaction_id").isNull()) \
         .withColumn("ledger_rows", F.lit(None).cast("bigint"))
     out = keyed.unionByName(unkeyed)
@@ -52,7 +52,8 @@ def decide_promotion(pending: DataFrame, ledger: DataFrame,
 
     Per id, one aggregation finds ``w`` (map-side combined, so a hot id costs
     one row per partition before the shuffle), joined with the ledger's count
-    for the id; the result is joined back to the pending rows on the id.
+    for the id; the result is joined back to the pending rows on the id,
+    where the rows of hot ids meet a broadcast of just their decisions.
     """
     checked = quarantine_rows(pending, constraints)
     keyed = checked.filter(F.col("transaction_id").isNotNull())
@@ -60,7 +61,7 @@ def decide_promotion(pending: DataFrame, ledger: DataFrame,
               .agg(F.min(F.when(F.col("accepted"), F.col("id_record"))).alias("winner"))
               .join(key_counts(ledger.select("transaction_id"), "transaction_id", "ledger_rows"),
                     "transaction_id", "left"))
-    decided = keyed.join(per_id, "transaction_id")
+    decided = join_to_keys(keyed, per_id, "transaction_id")
     keyed_outcome = (F.when(F.coalesce("ledger_rows", F.lit(0)) >= 1, F.lit("E001"))
                      .when(F.col("winner").isNull(), F.lit("E002"))
                      .when(F.col("id_record") < F.col("winner"), F.lit("E002"))

@@ -1,7 +1,7 @@
 """Schemas, readers, writers and the run-folder layout."""
 
-from topupflow.sources.tables import (Tables, ensure_work_root, new_run_dir, scan_table, table_path, work_root,
-                                      write_and_read, write_table)
+from topupflow.sources.tables import (Tables, ensure_work_root, new_run_dir, scan_table,
+                                      table_path, work_root, write_and_read, write_table)
 
-__all__ = ["Tables", "ensure_work_root", "new_run_dir", "scan_table", "table_path", "work_root", "write_and_read",
-           "write_table"]
+__all__ = ["Tables", "ensure_work_root", "new_run_dir", "scan_table", "table_path", "work_root",
+           "write_and_read", "write_table"]
