@@ -20,6 +20,7 @@ it, so they cannot pile into one task.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -275,17 +276,31 @@ def unassigned_invoice_lines(lines: DataFrame, pairs: DataFrame, posted_max: Dat
 
 @dataclass
 class AlignmentResult:
-    lines: DataFrame        # every input line, realigned (plus orig_trx_date, case_no)
-    audit: DataFrame        # one row per decided document
     decisions: DataFrame
     classified: DataFrame
     pairs: DataFrame
     posted_max: DataFrame
+    input_lines: DataFrame
+    source: str
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """Every input line, realigned (plus ``orig_trx_date`` and ``case_no``).
+
+        Built on first use only, since planning the rewrite already runs a
+        job (the search for very large documents).
+        """
+        return rewrite_lines(self.input_lines, self.decisions, self.source)
+
+    @cached_property
+    def audit(self) -> DataFrame:
+        """One row per decided document."""
+        return date_change_audit(self.lines, self.decisions)
 
 
 def align_dates(lines: DataFrame, posted: DataFrame, types: DataFrame, sources: DataFrame,
                 assignments: DataFrame, p: AlignmentParams) -> AlignmentResult:
-    """The whole alignment as lazy DataFrames; nothing runs until an output is used."""
+    """The whole alignment as lazy DataFrames; only the dimension size checks run now."""
     active = active_assignments(assignments, p)
     pairs = assign_sequence(lines, assignments, p, active)
     history = posted_history(posted, types, sources, assignments, p, active)
@@ -293,6 +308,4 @@ def align_dates(lines: DataFrame, posted: DataFrame, types: DataFrame, sources:
     by_month = latest_pending_date_by_month(pairs)
     classified = classify_date_case(date_context(pairs, by_month, posted_max))
     decisions = document_date_decisions(classified)
-    rewritten = rewrite_lines(lines, decisions, p.source)
-    audit = date_change_audit(rewritten, decisions)
-    return AlignmentResult(rewritten, audit, decisions, classified, pairs, posted_max)
+    return AlignmentResult(decisions, classified, pairs, posted_max, lines, p.source)

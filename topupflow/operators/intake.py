@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topupflow.operators.keys import first_valid_wins, reject_replays
+from topupflow.functions import join_to_keys
+from topupflow.operators.keys import key_counts
 from topupflow.operators.validation import validate_requests
 from topupflow.sources.schemas import STAGING
 
@@ -27,21 +28,30 @@ INTAKE_USER = "SOA"
 def classify_intake(requests: DataFrame, staging: DataFrame) -> DataFrame:
     """One row per request with its final ``reason`` and ``accepted`` flag.
 
-    Built as a union of three disjoint branches (failed checks, replays of
-    staged ids, new ids), so only requests with a valid, non-NULL id ever
-    take part in a shuffle keyed on the id.
+    Requests that fail a field check are answered at once.  Every valid
+    request carries a non-NULL id, and all requests of one id share its
+    staging count, so one aggregation per id gives both that count and the
+    id's first valid arrival, and a single join back answers every valid
+    request: staged twice or more is ``duplicate_ambiguous``, once is
+    ``duplicate``, and otherwise only the first arrival is accepted.  Only
+    valid requests take part in the shuffle keyed on the id, and hot ids
+    are joined map-side.
     """
     checked = validate_requests(requests)
     failed = checked.filter(F.col("reason").isNotNull()).withColumn("accepted", F.lit(False))
-    replays = reject_replays(checked.filter(F.col("reason").isNull()), staging)
-    seen = (replays.filter(F.col("replay_status") != "new")
-            .withColumn("reason", F.col("replay_status")).withColumn("accepted", F.lit(False)))
-    fresh = first_valid_wins(replays.filter(F.col("replay_status") == "new"),
-                             key="transaction_id", order="arrival_seq")
-    fresh = fresh.withColumn("reason", F.when(~F.col("accepted"), F.lit("duplicate")))
+    valid = checked.filter(F.col("reason").isNull())
+    per_id = (valid.groupBy("transaction_id").agg(F.min("arrival_seq").alias("first_arrival"))
+              .join(key_counts(staging.select("transaction_id"), "transaction_id",
+                               "staged_count"), "transaction_id", "left"))
+    staged = F.coalesce(F.col("staged_count"), F.lit(0))
+    reason = (F.when(staged >= 2, F.lit("duplicate_ambiguous"))
+              .when(staged == 1, F.lit("duplicate"))
+              .when(F.col("arrival_seq") != F.col("first_arrival"), F.lit("duplicate")))
+    answered = (join_to_keys(valid, per_id, "transaction_id")
+                .withColumn("reason", reason)
+                .withColumn("accepted", F.col("reason").isNull()))
     return (failed.select(*CLASSIFIED_COLUMNS)
-            .unionByName(seen.select(*CLASSIFIED_COLUMNS))
-            .unionByName(fresh.select(*CLASSIFIED_COLUMNS)))
+            .unionByName(answered.select(*CLASSIFIED_COLUMNS)))
 
 
 def stage_rows(numbered: DataFrame) -> DataFrame:
