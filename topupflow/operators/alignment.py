@@ -130,7 +130,8 @@ def date_context(pairs: DataFrame, by_month: DataFrame, posted_max: DataFrame) -
     Sequences with no posted rows are skipped.  ``dint`` is derived from the
     monthly maxima, which equals the overall maximum whenever a dated line
     exists, so the lines are aggregated once.  The per-sequence tables hold
-    one row per active sequence and are broadcast.
+    one row per active sequence, so they are no larger than the size-checked
+    active assignments, and are broadcast.
     """
     overall = by_month.groupBy("doc_sequence_id").agg(F.max("dint_month").alias("dint"))
     sequence_maxima = F.broadcast(posted_max.join(overall, "doc_sequence_id"))
@@ -260,6 +261,7 @@ def unassigned_invoice_lines(lines: DataFrame, pairs: DataFrame, posted_max: Dat
     ``no_sequence`` (no active assignment for the type), ``no_date`` (NULL
     date) or ``unposted_sequence`` (none of its sequences has posted rows).
     """
+    # one row per active sequence with posted rows: bounded by the checked assignments
     posted_sequences = F.broadcast(posted_max.select("doc_sequence_id")
                                    .withColumn("posted", F.lit(True)))
     per_line = (pairs.join(posted_sequences, "doc_sequence_id", "left")
