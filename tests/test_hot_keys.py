@@ -28,14 +28,21 @@ def _bag(df):
     return Counter(tuple(r) for r in df.select("k", "n", "v").collect())
 
 
-def test_hot_key_is_found(rows):
-    found = hot_keys(rows, "k", share=0.2)
-    assert "HOT" in found and len(found) <= 5
+def test_only_the_hot_key_is_found(rows):
+    assert hot_keys(rows, "k", share=0.2, min_rows=1) == ["HOT"]
+    assert hot_keys(rows, "k", share=0.2, min_rows=1001) == []
+
+
+def test_no_hot_key_in_even_rows(spark):
+    even = spark.range(5000).selectExpr("cast(id as string) as k")
+    assert hot_keys(even, "k", min_rows=1) == []
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_split_join_equals_plain_join(rows, per_key, how):
-    assert _bag(join_to_keys(rows, per_key, "k", how)) == _bag(rows.join(per_key, "k", how))
+@pytest.mark.parametrize("min_rows", [1, 1_000_000])
+def test_split_join_equals_plain_join(rows, per_key, how, min_rows):
+    got = join_to_keys(rows, per_key, "k", how, share=0.2, min_rows=min_rows)
+    assert _bag(got) == _bag(rows.join(per_key, "k", how))
 
 
 def test_hot_rows_meet_a_broadcast(spark, rows, per_key):
@@ -46,7 +53,7 @@ def test_hot_rows_meet_a_broadcast(spark, rows, per_key):
     try:
         out = io.StringIO()
         with contextlib.redirect_stdout(out):
-            join_to_keys(rows, per_key, "k", "left", share=0.2).explain()
+            join_to_keys(rows, per_key, "k", "left", share=0.2, min_rows=1).explain()
     finally:
         spark.conf.set(key, before)
     plan = out.getvalue()
