@@ -19,6 +19,7 @@ CASES = [
     (plan.date_change_audit, sql.DATE_CHANGE_AUDIT_SQL),
     (plan.alignment_case_counts, sql.CASE_COUNTS_SQL),
     (plan.unassigned_invoice_lines, sql.UNASSIGNED_LINES_SQL),
+    (plan.alignment_residue_by_sequence, sql.RESIDUE_BY_SEQUENCE_SQL),
     (plan.align_invoice_dates, sql.ALIGNED_LINES_SQL),
 ]
 

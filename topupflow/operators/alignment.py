@@ -254,6 +254,25 @@ def alignment_case_counts(audit: DataFrame) -> DataFrame:
                  F.sum("moved").cast("bigint").alias("moved")))
 
 
+def alignment_residue_by_sequence(classified: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Per sequence, the decided documents still dated before its last posted date.
+
+    A document moves to one date for all its sequences, and rule 7 may leave
+    it before the last posted date of a sequence it is numbered in, which
+    breaks date order there.  Returns ``doc_sequence_id, documents,
+    earliest_new_date, last_posted_date`` for each sequence with such a
+    document.  Both inputs hold one row per document (and sequence), so the
+    join is even whatever the line counts.
+    """
+    documents = classified.select("doc_sequence_id", "trx_number", "dsys").distinct()
+    return (documents.join(decisions.select("trx_number", "new_date"), "trx_number")
+            .filter(F.col("new_date") < F.col("dsys"))
+            .groupBy("doc_sequence_id")
+            .agg(F.count(F.lit(1)).alias("documents"),
+                 F.min("new_date").alias("earliest_new_date"),
+                 F.max("dsys").alias("last_posted_date")))
+
+
 def unassigned_invoice_lines(lines: DataFrame, pairs: DataFrame, posted_max: DataFrame,
                              source: str) -> DataFrame:
     """Source lines alignment cannot touch, with the first reason that applies.

@@ -136,6 +136,11 @@ def alignment_case_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.alignment_case_counts(_align(_tables(spark, base_dir), DEFAULT_PARAMS).audit)
 
 
+def alignment_residue_by_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
+    r = _align(_tables(spark, base_dir), DEFAULT_PARAMS)
+    return ops.alignment_residue_by_sequence(r.classified, r.decisions)
+
+
 def unassigned_invoice_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     r = _align(t, DEFAULT_PARAMS)

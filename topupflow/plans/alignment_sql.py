@@ -114,6 +114,15 @@ SELECT case_no, count(*) AS documents, CAST(sum(lines) AS BIGINT) AS lines,
 FROM audit GROUP BY case_no
 """
 
+RESIDUE_BY_SEQUENCE_SQL = ALIGNMENT_CTES + """
+SELECT c.doc_sequence_id, count(*) AS documents, min(d.new_date) AS earliest_new_date,
+       max(c.dsys) AS last_posted_date
+FROM (SELECT DISTINCT doc_sequence_id, trx_number, dsys FROM ctx) c
+JOIN dec d ON d.trx_number = c.trx_number
+WHERE d.new_date < c.dsys
+GROUP BY c.doc_sequence_id
+"""
+
 UNASSIGNED_LINES_SQL = ALIGNMENT_CTES + """
 SELECT line_id, cust_trx_type_name, reason FROM (
   SELECT l.line_id, l.cust_trx_type_name,
