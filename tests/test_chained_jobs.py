@@ -98,3 +98,19 @@ def test_alignment_reruns_end_at_a_fixed_point(spark, base):
                                   alignment.DEFAULT_PARAMS).lines
     moved = again.filter(~F.col("trx_date").eqNullSafe(F.col("orig_trx_date"))).count()
     assert moved == 0
+
+
+def test_preview_matches_each_month_end_run(spark, base):
+    preview = Counter()
+    for r in retention.retention_preview(spark, base).collect():
+        preview[(r.run_as_of, r.table_name, r.action)] = r.rows
+    tables = Tables.from_dir(spark, base, retention.RETENTION_TABLES)
+    expected = Counter()
+    for as_of in retention.month_end_runs(retention.DEFAULT_FIRST_MONTH,
+                                          retention.DEFAULT_LAST_MONTH):
+        run = run_retention(tables, retention.DEFAULT_CONTEXT.at(as_of),
+                            retention.DEFAULT_STAGING_MONTHS, retention.DEFAULT_LEDGER_MONTHS)
+        for r in run.actions.collect():
+            expected[(as_of, r.table_name, r.action)] += 1
+    assert preview == expected
+    assert sum(expected.values()) > 0

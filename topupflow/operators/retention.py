@@ -108,3 +108,49 @@ def retention_counts(actions: DataFrame) -> DataFrame:
                        F.count_if(a == "E004").alias("e004"),
                        F.count_if(a == "archived").alias("archived"),
                        F.count_if(a == "E003").alias("e003"))
+
+
+def first_run_index(created: str, cutoffs: list) -> Column:
+    """Index of the first run whose last old day ``created`` falls on or before; else NULL.
+
+    ``cutoffs`` must not decrease, as they do not for run times in order.
+    """
+    index = F.lit(None).cast("int")
+    for i in reversed(range(len(cutoffs))):
+        index = F.when(created_on_or_before(created, cutoffs[i]), F.lit(i)).otherwise(index)
+    return index
+
+
+def retention_preview(staging: DataFrame, ledger: DataFrame, archive: DataFrame, runs: list,
+                      staging_months: int, ledger_months: int) -> DataFrame:
+    """``run_as_of, table_name, action, rows``: what a retention run at each time would do.
+
+    Every run is judged on the tables as given, not on what an earlier run
+    would leave; the catch-up job chains runs.  Cutoffs only grow with the
+    run time, so a row old enough for one run is old enough for every later
+    one.  Each row therefore gets the first run it falls under, rows are
+    counted per first run, table and action, and a running sum over that
+    small table gives each run's totals; no row is ever paired with a run.
+    """
+    runs = sorted(runs)
+    staging_cutoffs = [retention_cutoff(r, staging_months) for r in runs]
+    ledger_cutoffs = [retention_cutoff(r, ledger_months) for r in runs]
+    old_staging = staging.filter((F.col("status") == "S")
+                                 & created_on_or_before("creation_date", staging_cutoffs[-1]))
+    staged = reconcile_staging(old_staging, ledger).select(
+        F.lit("staging").alias("table_name"),
+        first_run_index("creation_date", staging_cutoffs).alias("_first"),
+        F.when(F.col("action") == "purge", F.lit("purged")).otherwise(F.col("action"))
+        .alias("action"))
+    old_ledger = select_settled_ledger(ledger, runs[-1], ledger_months)
+    ledgered = archive_candidates(old_ledger, archive).select(
+        F.lit("ledger").alias("table_name"),
+        first_run_index("creation_date", ledger_cutoffs).alias("_first"), "action")
+    firsts = (staged.unionByName(ledgered)
+              .groupBy("table_name", "_first", "action").agg(F.count(F.lit(1)).alias("_rows")))
+    run_times = F.array(*[ts_literal(r) for r in runs])
+    later = F.explode(F.sequence(F.col("_first"), F.lit(len(runs) - 1)))
+    return (firsts.withColumn("_run", later)
+            .groupBy(F.element_at(run_times, F.col("_run") + 1).alias("run_as_of"),
+                     "table_name", "action")
+            .agg(F.sum("_rows").cast("bigint").alias("rows")))

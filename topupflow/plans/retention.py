@@ -195,6 +195,15 @@ def retention_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.retention_counts(apply_retention(spark, base_dir))
 
 
+def retention_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each month-end retention run of the catch-up range would do, without writing."""
+    t = _tables(spark, base_dir)
+    return ops.retention_preview(t.df("topup_staging"), t.df("topup_ledger"),
+                                 t.df("topup_archive"),
+                                 month_end_runs(DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH),
+                                 DEFAULT_STAGING_MONTHS, DEFAULT_LEDGER_MONTHS)
+
+
 def retention_catch_up(spark: SparkSession, base_dir: str) -> DataFrame:
     results, _ = run_catch_up(_tables(spark, base_dir), DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH,
                               DEFAULT_STAGING_MONTHS, DEFAULT_LEDGER_MONTHS)
