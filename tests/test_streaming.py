@@ -97,4 +97,13 @@ def test_promote_stream_equals_batch_promotion(spark, base_dir):
     assert got.exceptAll(expected.select(cols)).count() == 0
     inserted = expected.filter("outcome = 'inserted'").count()
     assert stream.appended().count() == inserted
+
+    # per-batch counts add up to the batch outcomes, and the running totals end there
+    counts = stream.counts().collect()
+    want = {r.outcome: r["count"] for r in expected.groupBy("outcome").count().collect()}
+    totals = {}
+    for r in sorted(counts, key=lambda r: r.batch_id):
+        totals[r.outcome] = totals.get(r.outcome, 0) + r.rows
+        assert r.running_rows == totals[r.outcome]
+    assert totals == want and {r.batch_id for r in counts} <= {0, 1, 2}
     assert stream.staging().count() == base.df("topup_staging").count()

@@ -36,12 +36,21 @@ def stream_intake_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_intake_stream(spark, base_dir).counts()
 
 
-def stream_promote(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Outcomes decided by the promotion stream, one per pending staging row."""
+def run_promote_stream(spark: SparkSession, base_dir: str) -> PromoteStream:
     run_dir = new_run_dir(spark, "stream_promote")
     stream = PromoteStream(Tables.from_dir(spark, base_dir, PROMOTION_TABLES), DEFAULT_CONTEXT,
                            f"{run_dir}/outputs")
     query = start_promote_stream(spark, base_dir, stream, f"{run_dir}/checkpoint",
                                  file_glob="topup_staging.parquet")
     query.awaitTermination()
-    return stream.outcomes().select(*OUTCOME_COLUMNS)
+    return stream
+
+
+def stream_promote(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outcomes decided by the promotion stream, one per pending staging row."""
+    return run_promote_stream(spark, base_dir).outcomes().select(*OUTCOME_COLUMNS)
+
+
+def stream_promote_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Promotion outcomes per micro-batch, with running totals, as staging streams in."""
+    return run_promote_stream(spark, base_dir).counts()

@@ -10,7 +10,7 @@ then logged per batch; status changes are merged into staging at the end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +22,8 @@ from topupflow.sources.schemas import ERRORS, LEDGER, STAGING
 from topupflow.sources.schemas import PROMOTION_OUTCOMES as OUTCOMES_SCHEMA
 from topupflow.streaming.batches import BatchOutputs
 
+BATCH_COUNTS = "batch_id long, outcome string, rows long"
+
 
 class PromoteStream:
     """The ``foreachBatch`` handler and the committed outputs of one promotion stream."""
@@ -46,11 +48,27 @@ class PromoteStream:
         write_table(ops.ledger_rows(decided.filter(F.col("outcome") == "inserted"), self.ctx),
                     path("topup_ledger_appended"))
         write_table(ops.promotion_errors(decided, self.ctx), path("error_rows"))
+        write_table(decided.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
+                    .select(F.lit(batch_id).cast("bigint").alias("batch_id"), "outcome", "rows"),
+                    path("outcome_counts"))
         self.outputs.commit(batch_id, attempt, 0)
 
     def outcomes(self) -> DataFrame:
         return self.outputs.read("promotion_outcomes", OUTCOMES_SCHEMA)
 
+    def counts(self) -> DataFrame:
+        """``batch_id, outcome, rows, running_rows`` over the committed micro-batches.
+
+        Each batch stores its own outcome counts (one row per outcome), so
+        the running totals are a window over that small table, never over
+        the decided rows.
+        """
+        per_batch = self.outputs.read("outcome_counts", BATCH_COUNTS)
+        so_far = (Window.partitionBy("outcome").orderBy("batch_id")
+                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return per_batch.withColumn("running_rows",
+                                    F.sum("rows").over(so_far).cast("bigint"))
+
     def appended(self) -> DataFrame:
         return self.outputs.read("topup_ledger_appended", LEDGER)
 
