@@ -1,8 +1,11 @@
 """Joins back to per-key results when one key holds a third of the rows (made-up keys)."""
 
 import contextlib
+import functools
 import io
 from collections import Counter
+from datetime import datetime
+from decimal import Decimal
 
 import pytest
 
@@ -58,3 +61,59 @@ def test_hot_rows_meet_a_broadcast(spark, rows, per_key):
         spark.conf.set(key, before)
     plan = out.getvalue()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
+
+
+def _eager_split(monkeypatch, module):
+    """Make ``module`` split off any key holding a fifth of its rows."""
+    monkeypatch.setattr(module, "join_to_keys",
+                        functools.partial(join_to_keys, share=0.2, min_rows=1))
+
+
+def test_promotion_with_a_hot_id_is_unchanged_by_the_split(spark, monkeypatch):
+    from topupflow.operators import promotion as promo
+    from topupflow.sources.schemas import LEDGER, STAGING
+
+    # made-up staging: one id on a third of the rows, some refused (no account)
+    t0 = datetime(2024, 1, 10, 9)
+    def staged(i, tid, account="BA", status=None):
+        return (i, tid, f"O{i}", account, t0, Decimal(10), status, "SOA", t0, None, None)
+    rows = ([staged(i, "HOT", account=None if i % 7 == 0 else "BA") for i in range(1, 301)]
+            + [staged(1000 + i, f"T{i % 450}", status="E" if i % 5 == 0 else None)
+               for i in range(600)])
+    staging = spark.createDataFrame(rows, STAGING).repartition(4)
+    ledger_values = {f.name: None for f in LEDGER}
+    ledger = spark.createDataFrame(
+        [tuple({**ledger_values, "id_record": 5000 + i, "transaction_id": f"T{i}",
+                "creation_date": t0, "created_by": 1}[f.name] for f in LEDGER)
+         for i in range(0, 450, 9)], LEDGER)
+    cols = ["id_record", "transaction_id", "outcome", "new_status"]
+    plain = Counter(tuple(r) for r in promo.decide_promotion(
+        promo.select_pending(staging), ledger).select(cols).collect())
+    _eager_split(monkeypatch, promo)
+    split = Counter(tuple(r) for r in promo.decide_promotion(
+        promo.select_pending(staging), ledger).select(cols).collect())
+    assert split == plain
+    assert sum(1 for (_, tid, outcome, _) in split if tid == "HOT" and outcome == "inserted") == 1
+
+
+def test_intake_with_a_hot_id_is_unchanged_by_the_split(spark, monkeypatch):
+    from topupflow.operators import intake as intake_ops
+    from topupflow.sources.schemas import REQUESTS, STAGING
+
+    # made-up requests: a replay storm of one id plus ordinary traffic
+    t0 = datetime(2025, 11, 1, 8)
+    reqs = ([(i, t0, "BA", "1/2/2024", "10", "HOT", "O") for i in range(1, 401)]
+            + [(1000 + i, t0, "BA", "1/2/2024", "10", f"T{i % 300}", "O") for i in range(800)]
+            + [(5000, t0, None, "1/2/2024", "10", "HOT", "O")])
+    requests = spark.createDataFrame(reqs, REQUESTS).repartition(4)
+    staging = spark.createDataFrame(
+        [(9000 + i, f"T{i}", "O", "BA", t0, None, "S", "SOA", t0, None, None)
+         for i in range(0, 300, 11)], STAGING)
+    cols = ["arrival_seq", "reason", "accepted"]
+    plain = Counter(tuple(r) for r in intake_ops.classify_intake(requests, staging)
+                    .select(cols).collect())
+    _eager_split(monkeypatch, intake_ops)
+    split = Counter(tuple(r) for r in intake_ops.classify_intake(requests, staging)
+                    .select(cols).collect())
+    assert split == plain
+    assert split[(1, None, True)] == 1 and split[(2, "duplicate", False)] == 1
