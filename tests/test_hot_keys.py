@@ -117,3 +117,24 @@ def test_intake_with_a_hot_id_is_unchanged_by_the_split(spark, monkeypatch):
                     .select(cols).collect())
     assert split == plain
     assert split[(1, None, True)] == 1 and split[(2, "duplicate", False)] == 1
+
+
+def test_alignment_rewrite_with_a_hot_document_is_unchanged_by_the_split(spark, monkeypatch):
+    from topupflow.operators import alignment as align_ops
+
+    # made-up lines: one document number on a third of the lines, some NULL numbers
+    d = datetime(2024, 3, 5)
+    lines = spark.createDataFrame(
+        [(i, "DOC" if i % 3 == 0 else (None if i % 50 == 1 else f"N{i % 200}"), d, d, "T",
+          "SRC" if i % 2 else "OTHER", None, Decimal(1)) for i in range(900)],
+        "line_id long, trx_number string, trx_date timestamp_ntz, gl_date timestamp_ntz, "
+        "cust_trx_type_name string, batch_source_name string, attribute5 string, "
+        "amount decimal(38,10)").repartition(4)
+    decisions = spark.createDataFrame(
+        [("DOC", 2, datetime(2024, 3, 9))] + [(f"N{i}", 7, datetime(2024, 3, 20))
+                                             for i in range(0, 200, 3)],
+        "trx_number string, case_no int, new_date timestamp_ntz")
+    plain = Counter(tuple(r) for r in align_ops.rewrite_lines(lines, decisions, "SRC").collect())
+    _eager_split(monkeypatch, align_ops)
+    split = Counter(tuple(r) for r in align_ops.rewrite_lines(lines, decisions, "SRC").collect())
+    assert split == plain and sum(split.values()) == 900
