@@ -114,3 +114,14 @@ def test_preview_matches_each_month_end_run(spark, base):
             expected[(as_of, r.table_name, r.action)] += 1
     assert preview == expected
     assert sum(expected.values()) > 0
+
+
+def test_repeated_orphans_count_the_catch_up_reports(spark, base):
+    seen = {}
+    for r in retention.retention_catch_up(spark, base).collect():
+        if r.table_name == "staging" and r.action == "E004":
+            seen.setdefault(r.id_record, []).append(r.run_as_of)
+    want = {i: (len(v), min(v), max(v)) for i, v in seen.items() if len(v) >= 2}
+    got = {r.id_record: (r.runs, r.first_run, r.last_run)
+           for r in retention.repeated_orphans(spark, base).collect()}
+    assert got == want

@@ -154,3 +154,18 @@ def retention_preview(staging: DataFrame, ledger: DataFrame, archive: DataFrame,
             .groupBy(F.element_at(run_times, F.col("_run") + 1).alias("run_as_of"),
                      "table_name", "action")
             .agg(F.sum("_rows").cast("bigint").alias("rows")))
+
+
+def repeated_orphans(actions: DataFrame) -> DataFrame:
+    """``id_record, runs, first_run, last_run``: staging rows two runs or more call orphans.
+
+    Reads per-run actions (``run_as_of, table_name, id_record, action``) as
+    the catch-up returns them.  An orphan stays in staging, so each later run
+    reports it again until its ledger row appears.  One aggregation on
+    ``id_record``, which holds one row per run.
+    """
+    return (actions.filter((F.col("table_name") == "staging") & (F.col("action") == "E004"))
+            .groupBy("id_record")
+            .agg(F.count(F.lit(1)).alias("runs"), F.min("run_as_of").alias("first_run"),
+                 F.max("run_as_of").alias("last_run"))
+            .filter(F.col("runs") >= 2))

@@ -195,6 +195,11 @@ def retention_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.retention_counts(apply_retention(spark, base_dir))
 
 
+def repeated_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staging rows the monthly catch-up keeps reporting as orphans."""
+    return ops.repeated_orphans(retention_catch_up(spark, base_dir))
+
+
 def retention_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each month-end retention run of the catch-up range would do, without writing."""
     t = _tables(spark, base_dir)
