@@ -1,7 +1,6 @@
 """Joins back to per-key results when one key holds a third of the rows (made-up keys)."""
 
 import contextlib
-import functools
 import io
 from collections import Counter
 from datetime import datetime
@@ -9,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from topupflow.functions import hot_keys, join_to_keys
+from topupflow.functions import join_to_keys
 
 
 @pytest.fixture(scope="module")
@@ -31,45 +30,41 @@ def _bag(df):
     return Counter(tuple(r) for r in df.select("k", "n", "v").collect())
 
 
-def test_only_the_hot_key_is_found(rows):
-    assert hot_keys(rows, "k", share=0.2, min_rows=1) == ["HOT"]
-    assert hot_keys(rows, "k", share=0.2, min_rows=1001) == []
-
-
-def test_no_hot_key_in_even_rows(spark):
-    even = spark.range(5000).selectExpr("cast(id as string) as k")
-    assert hot_keys(even, "k", min_rows=1) == []
-
-
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("min_rows", [1, 1_000_000])
-def test_split_join_equals_plain_join(rows, per_key, how, min_rows):
-    got = join_to_keys(rows, per_key, "k", how, share=0.2, min_rows=min_rows)
-    assert _bag(got) == _bag(rows.join(per_key, "k", how))
+def test_join_equals_plain_join(rows, per_key, how):
+    assert _bag(join_to_keys(rows, per_key, "k", how)) == _bag(rows.join(per_key, "k", how))
 
 
-def test_hot_rows_meet_a_broadcast(spark, rows, per_key):
-    # with automatic broadcasts off, only the hot-key split can broadcast
-    key = "spark.sql.autoBroadcastJoinThreshold"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "-1")
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_spark_splits_a_hot_key(spark, rows, how):
+    # thresholds low enough for a small table; automatic broadcasts off
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        per_key = rows.filter("k is not null").groupBy("k").count()
+        joined = join_to_keys(rows.repartition(40), per_key, "k", how)
+        joined.collect()
         out = io.StringIO()
         with contextlib.redirect_stdout(out):
-            join_to_keys(rows, per_key, "k", "left", share=0.2, min_rows=1).explain()
+            joined.explain()
     finally:
-        spark.conf.set(key, before)
-    plan = out.getvalue()
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert "skew=true" in out.getvalue()
 
 
-def _eager_split(monkeypatch, module):
-    """Make ``module`` split off any key holding a fifth of its rows."""
+def _plain_join(monkeypatch, module):
+    """Make ``module`` join in one plan, without writing the per-key rows first."""
     monkeypatch.setattr(module, "join_to_keys",
-                        functools.partial(join_to_keys, share=0.2, min_rows=1))
+                        lambda rows, per_key, key, how="inner": rows.join(per_key, key, how))
 
 
-def test_promotion_with_a_hot_id_is_unchanged_by_the_split(spark, monkeypatch):
+def test_promotion_with_a_hot_id_equals_the_plain_join(spark, monkeypatch):
     from topupflow.operators import promotion as promo
     from topupflow.sources.schemas import LEDGER, STAGING
 
@@ -89,14 +84,14 @@ def test_promotion_with_a_hot_id_is_unchanged_by_the_split(spark, monkeypatch):
     cols = ["id_record", "transaction_id", "outcome", "new_status"]
     plain = Counter(tuple(r) for r in promo.decide_promotion(
         promo.select_pending(staging), ledger).select(cols).collect())
-    _eager_split(monkeypatch, promo)
+    _plain_join(monkeypatch, promo)
     split = Counter(tuple(r) for r in promo.decide_promotion(
         promo.select_pending(staging), ledger).select(cols).collect())
     assert split == plain
     assert sum(1 for (_, tid, outcome, _) in split if tid == "HOT" and outcome == "inserted") == 1
 
 
-def test_intake_with_a_hot_id_is_unchanged_by_the_split(spark, monkeypatch):
+def test_intake_with_a_hot_id_equals_the_plain_join(spark, monkeypatch):
     from topupflow.operators import intake as intake_ops
     from topupflow.sources.schemas import REQUESTS, STAGING
 
@@ -112,14 +107,14 @@ def test_intake_with_a_hot_id_is_unchanged_by_the_split(spark, monkeypatch):
     cols = ["arrival_seq", "reason", "accepted"]
     plain = Counter(tuple(r) for r in intake_ops.classify_intake(requests, staging)
                     .select(cols).collect())
-    _eager_split(monkeypatch, intake_ops)
+    _plain_join(monkeypatch, intake_ops)
     split = Counter(tuple(r) for r in intake_ops.classify_intake(requests, staging)
                     .select(cols).collect())
     assert split == plain
     assert split[(1, None, True)] == 1 and split[(2, "duplicate", False)] == 1
 
 
-def test_alignment_rewrite_with_a_hot_document_is_unchanged_by_the_split(spark, monkeypatch):
+def test_alignment_rewrite_with_a_hot_document_equals_the_plain_join(spark, monkeypatch):
     from topupflow.operators import alignment as align_ops
 
     # made-up lines: one document number on a third of the lines, some NULL numbers
@@ -135,6 +130,6 @@ def test_alignment_rewrite_with_a_hot_document_is_unchanged_by_the_split(spark,
                                              for i in range(0, 200, 3)],
         "trx_number string, case_no int, new_date timestamp_ntz")
     plain = Counter(tuple(r) for r in align_ops.rewrite_lines(lines, decisions, "SRC").collect())
-    _eager_split(monkeypatch, align_ops)
+    _plain_join(monkeypatch, align_ops)
     split = Counter(tuple(r) for r in align_ops.rewrite_lines(lines, decisions, "SRC").collect())
     assert split == plain and sum(split.values()) == 900

@@ -38,6 +38,8 @@ CASES = [
     (_request(11, date="2024-02-01"), "date_invalid"),
     (_request(12, amount=None), "amount_missing"),
     (_request(13, amount="abc"), "amount_invalid"),
+    (_request(113, amount="25\n"), "amount_invalid"),
+    (_request(114, date="1/2/2024\n"), "date_invalid"),
     (_request(14, amount="-5"), None),
     (_request(15, amount="0"), None),
     (_request(16, amount="1,50"), "amount_invalid"),

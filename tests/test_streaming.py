@@ -107,3 +107,20 @@ def test_promote_stream_equals_batch_promotion(spark, base_dir):
         assert r.running_rows == totals[r.outcome]
     assert totals == want and {r.batch_id for r in counts} <= {0, 1, 2}
     assert stream.staging().count() == base.df("topup_staging").count()
+
+
+def test_streams_read_tables_stored_as_folders(spark, base_dir):
+    from topupflow.plans import intake, promotion, streams
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in INTAKE_TABLES + PROMOTION_TABLES:
+        path = f"{folder}/{name}.parquet"
+        if not os.path.exists(path):
+            spark.read.parquet(f"{base_dir}/{name}.parquet").coalesce(1).write.parquet(path)
+    for base in (folder, base_dir):
+        for stream, batch in ((streams.stream_intake, intake.intake_requests),
+                              (streams.stream_promote, promotion.promote_staging)):
+            expected = batch(spark, base_dir)
+            streamed = stream(spark, base).select(expected.columns)
+            assert expected.count() > 0
+            assert streamed.exceptAll(expected).count() == 0 == expected.exceptAll(streamed).count()

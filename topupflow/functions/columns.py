@@ -21,8 +21,8 @@ FILE_STAMP_MASK = "yyyyMMddHHmmss"
 
 # Text layouts accepted by intake: day/month/year with one- or two-digit day and
 # month and a four-digit year; a plain decimal with an optional leading minus.
-DAY_MONTH_YEAR_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+DAY_MONTH_YEAR_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def col(c: str | Column) -> Column:

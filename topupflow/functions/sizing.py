@@ -1,20 +1,16 @@
-"""Join-strategy helpers: broadcasts behind a size check, and hot keys split off."""
+"""Join-strategy helpers: broadcasts behind a size check, and joins that Spark can split."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topupflow.sources import new_run_dir, write_table
+
 # Dimension tables (sequence assignments, types, sources, lookups, address
 # book) are small by nature; beyond this many rows they are joined by shuffle.
 DIMENSION_ROW_LIMIT = 200_000
 
-# Keys holding at least this share of the rows, and at least HOT_KEY_MIN_ROWS
-# rows, count as hot.  There are at most 1 / HOT_KEY_SHARE of them, which
-# bounds what their join broadcasts; a smaller key is no burden to one task.
-HOT_KEY_SHARE = 0.001
-HOT_KEY_MIN_ROWS = 1_000_000
-
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only when it really holds at most ``max_rows`` rows.
@@ -28,41 +24,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> Da
     return df
 
 
-def hot_keys(rows: DataFrame, key: str, share: float = HOT_KEY_SHARE,
-             min_rows: int = HOT_KEY_MIN_ROWS) -> list:
-    """Keys holding at least ``share`` of ``rows`` and at least ``min_rows`` rows.
-
-    Spark's frequent-items sketch proposes at most ``1 / share`` candidates
-    in one pass with no shuffle; it never misses a key above ``share`` but
-    may add others.  A second pass counts the candidates exactly, with all
-    other rows in one group, so only keys that really are hot come back.
-    """
-    candidates = [k for k in rows.select(key).stat.freqItems([key], share).first()[0]
-                  if k is not None]
-    if not candidates:
-        return []
-    counted = (rows.select(F.when(F.col(key).isin(candidates), F.col(key)).alias("_hot"))
-               .groupBy("_hot").count().collect())
-    bar = max(share * sum(r["count"] for r in counted), min_rows)
-    return [r["_hot"] for r in counted if r["_hot"] is not None and r["count"] >= bar]
-
-
-def join_to_keys(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner",
-                 share: float = HOT_KEY_SHARE, min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+def join_to_keys(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """``rows.join(per_key, key, how)`` for a ``per_key`` with one row per key.
 
-    A hot key would put all of its rows into one task of a shuffle join, and
-    ``per_key`` usually comes out of an aggregation already partitioned by
-    ``key``, so adaptive skew splitting cannot step in.  Rows of hot keys
-    (see :func:`hot_keys`) are therefore joined to a broadcast of just those
-    keys' rows, at most ``1 / share`` of them, and only the other rows are
-    shuffled.  Without hot keys this is the plain join.  Every row is kept;
-    NULL keys go with the other rows.
+    ``per_key`` usually comes out of an aggregation that has already
+    partitioned it by ``key``.  Joined in the same plan, Spark could not split
+    a key that holds many of the rows.  It is therefore written first, so that
+    adaptive execution can split any skewed partition of the join.
     """
-    hot = hot_keys(rows, key, share, min_rows)
-    if not hot:
-        return rows.join(per_key, key, how)
-    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    hot_part = rows.filter(is_hot).join(F.broadcast(per_key.filter(is_hot)), key, how)
-    other = rows.filter(~is_hot).join(per_key.filter(~is_hot), key, how)
-    return hot_part.unionByName(other)
+    path = new_run_dir(rows.sparkSession, "per_key")
+    write_table(per_key, path)
+    return rows.join(rows.sparkSession.read.schema(per_key.schema).parquet(path), key, how)

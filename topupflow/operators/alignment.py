@@ -48,11 +48,13 @@ class AlignmentParams:
     book: int = DEFAULT_BOOK
 
 
-def active_assignments(assignments: DataFrame, p: AlignmentParams) -> DataFrame:
+def active_assignments(assignments: DataFrame, p: AlignmentParams,
+                       repeats: bool = False) -> DataFrame:
     """Assignments in force at the run time (not the invoice date).
 
     End dates compare as timestamps, so one ending at midnight has lapsed
-    once that day begins.  A NULL end date is open.
+    once that day begins.  A NULL end date is open.  Assignments that differ only
+    in their dates give one row, or with ``repeats`` one each.
     """
     now = ts_literal(p.as_of)
     active = assignments.filter(
@@ -60,8 +62,8 @@ def active_assignments(assignments: DataFrame, p: AlignmentParams) -> DataFrame:
         & (F.col("set_of_books_id") == F.lit(p.book))
         & (F.col("start_date") <= now)
         & (F.col("end_date").isNull() | (F.col("end_date") >= now))
-    ).select("doc_sequence_id", "category_code").distinct()
-    return broadcast_if_small(active)
+    ).select("doc_sequence_id", "category_code")
+    return broadcast_if_small(active if repeats else active.distinct())
 
 
 def source_lines(lines: DataFrame, source: str) -> DataFrame:
@@ -92,7 +94,7 @@ def posted_history(posted: DataFrame, types: DataFrame, sources: DataFrame,
     rows stay repeated.  The source must match on both ``batch_source_id`` and
     ``org_id``; types map to sequences through their name.
     """
-    active = active if active is not None else active_assignments(assignments, p)
+    active = active if active is not None else active_assignments(assignments, p, repeats=True)
     type_sequences = broadcast_if_small(
         types.select("cust_trx_type_id", F.col("name").alias("category_code"))
         .join(active, "category_code")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from topupflow.functions import blank_to_null, hours_between, month_of, ts_literal
 from topupflow.operators.retention import is_settled
 from topupflow.operators.validation import validate_requests
+from topupflow.sources.schemas import AMOUNT
 
 # Relative standard deviation of the distinct-account sketch; the estimate
 # stays well inside 5% of the exact count.
@@ -194,3 +195,27 @@ def archive_ledger_overlap(ledger: DataFrame, archive: DataFrame) -> DataFrame:
         F.col("l.id_record").alias("id_record"), F.col("l.creation_date").alias("ledger_created"),
         F.col("a.creation_date_bck").alias("archived_at"),
         _same("l", "a", PAYLOAD_COMPARED).alias("same_payload"))
+
+
+def promotion_retry_backlog(staging: DataFrame, errors: DataFrame) -> DataFrame:
+    """``error_code, runs, rows, amount``: staged rows that still fail promotion.
+
+    Promotion retries a failed row without limit, so this shows what keeps
+    failing, why, and for how many runs.  The log names a row only by its
+    transaction id; rows that share one share its entries, and rows without
+    one have none (NULL code, 0 runs).  The code is that of the latest entry.
+    Both sides are reduced to one row per id before they meet.
+    """
+    prefix = "TRANSACTION_ID = "
+    latest = F.max(F.struct("start_date", (F.col("error_code") == "E001").alias("replay")))
+    logged = (errors.filter(F.col("error_code").isin("E001", "E002") & F.col("event_key").startswith(prefix))
+              .groupBy(F.expr(f"substring(event_key, {len(prefix) + 1})").alias("transaction_id"))
+              .agg(F.countDistinct("request_id").alias("runs"), latest.alias("latest"))
+              .select("transaction_id", "runs",
+                      F.when(F.col("latest.replay"), F.lit("E001")).otherwise(F.lit("E002")).alias("error_code")))
+    failed = (staging.filter(F.col("status") == "E")
+              .groupBy(blank_to_null("transaction_id").alias("transaction_id"))
+              .agg(F.count(F.lit(1)).alias("rows"), F.sum("refill_amount").alias("amount")))
+    return (failed.join(logged, "transaction_id", "left")
+            .groupBy("error_code", F.coalesce("runs", F.lit(0)).cast("bigint").alias("runs"))
+            .agg(F.sum("rows").cast("bigint").alias("rows"), F.sum("amount").cast(AMOUNT).alias("amount")))

@@ -27,17 +27,28 @@ def is_settled() -> Column:
                     F.col("ko_ar_status") == "S", F.col("gl_status") == "S")
 
 
+def _counts_true(condition: Column) -> Column:
+    """NULL counts as false."""
+    return F.coalesce(condition, F.lit(False))
+
+
+def _is_expired(as_of, months: int) -> Column:
+    cutoff = retention_cutoff(as_of, months)
+    return (F.col("status") == "S") & created_on_or_before("creation_date", cutoff)
+
+
+def _is_old_and_settled(as_of, months: int) -> Column:
+    return created_on_or_before("creation_date", retention_cutoff(as_of, months)) & is_settled()
+
+
 def select_expired_staging(staging: DataFrame, as_of, months: int) -> DataFrame:
     """Promoted (status exactly ``S``) staging rows created on or before the cutoff day."""
-    cutoff = retention_cutoff(as_of, months)
-    return staging.filter((F.col("status") == "S")
-                          & created_on_or_before("creation_date", cutoff))
+    return staging.filter(_is_expired(as_of, months))
 
 
 def select_settled_ledger(ledger: DataFrame, as_of, months: int) -> DataFrame:
     """Ledger rows promoted on or before the cutoff day and settled."""
-    cutoff = retention_cutoff(as_of, months)
-    return ledger.filter(created_on_or_before("creation_date", cutoff) & is_settled())
+    return ledger.filter(_is_old_and_settled(as_of, months))
 
 
 def _ids(df: DataFrame, flag: str) -> DataFrame:
@@ -52,10 +63,15 @@ def reconcile_staging(expired: DataFrame, ledger: DataFrame) -> DataFrame:
                         .otherwise(F.lit("E004"))))
 
 
-def purge_staging(staging: DataFrame, reconciled: DataFrame) -> DataFrame:
-    """Staging without the rows confirmed for purge; all columns unchanged."""
-    purged = reconciled.filter(F.col("action") == "purge").select("id_record")
-    return staging.join(purged, "id_record", "left_anti")
+def purge_staging(staging: DataFrame, reconciled: DataFrame, as_of, months: int) -> DataFrame:
+    """Staging without the rows confirmed for purge; all columns unchanged.
+
+    That is every row not old enough, and the orphans among ``reconciled``, the
+    whole expired rows.  So the table is filtered, not joined.
+    """
+    stay = staging.filter(~_counts_true(_is_expired(as_of, months)))
+    orphans = reconciled.filter(F.col("action") != "purge")
+    return stay.unionByName(orphans.select(*staging.columns))
 
 
 def archive_candidates(settled: DataFrame, archive: DataFrame) -> DataFrame:
@@ -77,9 +93,11 @@ def archive_rows(candidates: DataFrame, ctx: RunContext) -> DataFrame:
                           for name, value in audit.items()])
 
 
-def remaining_ledger(ledger: DataFrame, archived: DataFrame) -> DataFrame:
-    """The ledger without the rows just archived."""
-    return ledger.join(archived.select("id_record"), "id_record", "left_anti")
+def remaining_ledger(ledger: DataFrame, candidates: DataFrame, as_of, months: int) -> DataFrame:
+    """The ledger without the rows just archived: the others, and those the archive refused."""
+    stay = ledger.filter(~_counts_true(_is_old_and_settled(as_of, months)))
+    refused = candidates.filter(F.col("action") != "archived")
+    return stay.unionByName(refused.select(*ledger.columns))
 
 
 def retention_errors(reconciled: DataFrame, candidates: DataFrame, ctx: RunContext) -> DataFrame:

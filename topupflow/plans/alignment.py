@@ -28,9 +28,6 @@ DEFAULT_PARAMS = AlignmentParams(as_of=DEFAULT_AS_OF)
 ALIGNMENT_TABLES = ["invoice_lines", "posted_invoices", "invoice_types", "invoice_sources",
                     "sequence_assignments"]
 
-# Runs allowed before align_until_stable gives up; the dates feeding the
-# sequence maxima never decrease, so real inputs settle in a few runs.
-MAX_STABILISING_RUNS = 100
 
 
 def _inputs(tables: Tables) -> tuple[DataFrame, ...]:
@@ -158,15 +155,14 @@ def align_until_stable(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reruns alignment on its own output until no trx_date moves.
 
     Each run reads the lines the previous run wrote, which also keeps the
-    lineage short.  ``runs`` counts every run, the last unchanged one too.
+    lineage short.  It always ends, because the latest dates of a sequence never
+    fall; a date may travel one linked sequence a run.  ``runs`` counts every run, the last unchanged one too.
     """
     tables = _tables(spark, base_dir)
     out_root = new_run_dir(spark, "align_until_stable")
     runs = 0
     while True:
         runs += 1
-        if runs > MAX_STABILISING_RUNS:
-            raise RuntimeError(f"alignment still moving dates after {MAX_STABILISING_RUNS} runs")
         run = run_alignment(tables, DEFAULT_PARAMS, f"{out_root}/run-{runs:03d}")
         tables = tables.replaced("invoice_lines", f"{run.out_dir}/invoice_lines")
         if run.moved == 0:

@@ -82,3 +82,8 @@ def pending_backlog_age(spark: SparkSession, base_dir: str) -> DataFrame:
 def archive_ledger_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return ops.archive_ledger_overlap(t.df("topup_ledger"), t.df("topup_archive"))
+
+
+def promotion_retry_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return ops.promotion_retry_backlog(t.df("topup_staging"), t.df("error_log"))

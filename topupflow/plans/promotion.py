@@ -32,9 +32,6 @@ DEFAULT_CONTEXT = RunContext(as_of=DEFAULT_AS_OF, user_id=1, request_id=100)
 PROMOTION_TABLES = ["topup_staging", "topup_ledger", "error_log"]
 OUTCOME_COLUMNS = ["id_record", "transaction_id", "outcome", "new_status"]
 
-# Reruns allowed before promote_until_stable gives up; each run either
-# inserts rows or ends the loop, and real inputs settle in two or three.
-MAX_PROMOTION_RUNS = 50
 
 
 @dataclass
@@ -93,8 +90,6 @@ def promote_until_stable_run(tables: Tables, ctx: RunContext = DEFAULT_CONTEXT,
     runs = 0
     while True:
         runs += 1
-        if runs > MAX_PROMOTION_RUNS:
-            raise RuntimeError(f"promotion still inserting after {MAX_PROMOTION_RUNS} runs")
         run = _checked(run_promotion(tables, ctx, f"{out_dir}/run-{runs:03d}"))
         tables = run.tables
         if run.inserted == 0:

@@ -67,7 +67,7 @@ def run_retention(tables: Tables, ctx: RunContext = DEFAULT_CONTEXT,
 
         reconciled_path = f"{out_dir}/staging_reconciliation"
         expired = ops.select_expired_staging(staging, ctx.as_of, staging_months)
-        write_table(ops.reconcile_staging(expired.select("id_record"), ledger), reconciled_path)
+        write_table(ops.reconcile_staging(expired, ledger), reconciled_path)
         reconciled = spark.read.parquet(reconciled_path)
 
         candidates_path = f"{out_dir}/archive_candidates"
@@ -77,11 +77,10 @@ def run_retention(tables: Tables, ctx: RunContext = DEFAULT_CONTEXT,
 
         archive_path = f"{out_dir}/topup_archive_appended"
         write_table(ops.archive_rows(candidates, ctx), archive_path)
-        archived = scan_table(spark, archive_path, ARCHIVE)
         ledger_path = f"{out_dir}/topup_ledger"
-        write_table(ops.remaining_ledger(ledger, archived), ledger_path)
+        write_table(ops.remaining_ledger(ledger, candidates, ctx.as_of, ledger_months), ledger_path)
         staging_path = f"{out_dir}/topup_staging"
-        write_table(ops.purge_staging(staging, reconciled), staging_path)
+        write_table(ops.purge_staging(staging, reconciled, ctx.as_of, staging_months), staging_path)
         errors_path = f"{out_dir}/error_log"
         write_table(cleared.unionByName(ops.retention_errors(reconciled, candidates, ctx)),
                     errors_path)

@@ -1,7 +1,7 @@
 """Entry points that run the intake and promotion streams over a folder of tables.
 
 Each call starts a stream with an available-now trigger over the folder's
-request (or staging) file, lets it drain, and returns the committed outputs.
+request (or staging) table, lets it drain, and returns the committed outputs.
 Progress is saved in a checkpoint under a new run folder, so the same stream
 object can be restarted and resumes without repeating work.
 """
@@ -12,16 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topupflow.plans.intake import INTAKE_TABLES
 from topupflow.plans.promotion import DEFAULT_CONTEXT, OUTCOME_COLUMNS, PROMOTION_TABLES
-from topupflow.sources import Tables, new_run_dir
+from topupflow.sources import Tables, new_run_dir, table_path
 from topupflow.streaming.intake_stream import IntakeStream, start_intake_stream
 from topupflow.streaming.promote_stream import PromoteStream, start_promote_stream
 
 
+def _stream_path(base_dir: str, name: str) -> str:
+    """A pattern that only the table's own path matches.
+
+    A stream cannot start from a single file, but it can from a pattern, which
+    reads a table stored as one file and one stored as a folder alike.
+    """
+    path = table_path(base_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def run_intake_stream(spark: SparkSession, base_dir: str) -> IntakeStream:
     run_dir = new_run_dir(spark, "stream_intake")
     stream = IntakeStream(Tables.from_dir(spark, base_dir, INTAKE_TABLES), f"{run_dir}/outputs")
-    query = start_intake_stream(spark, base_dir, stream, f"{run_dir}/checkpoint",
-                                file_glob="topup_requests.parquet")
+    query = start_intake_stream(spark, _stream_path(base_dir, "topup_requests"), stream,
+                                f"{run_dir}/checkpoint")
     query.awaitTermination()
     return stream
 
@@ -40,8 +50,8 @@ def run_promote_stream(spark: SparkSession, base_dir: str) -> PromoteStream:
     run_dir = new_run_dir(spark, "stream_promote")
     stream = PromoteStream(Tables.from_dir(spark, base_dir, PROMOTION_TABLES), DEFAULT_CONTEXT,
                            f"{run_dir}/outputs")
-    query = start_promote_stream(spark, base_dir, stream, f"{run_dir}/checkpoint",
-                                 file_glob="topup_staging.parquet")
+    query = start_promote_stream(spark, _stream_path(base_dir, "topup_staging"), stream,
+                                 f"{run_dir}/checkpoint")
     query.awaitTermination()
     return stream
 
