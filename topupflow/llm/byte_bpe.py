@@ -36,8 +36,8 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # States and pieces that one Python process keeps before it lets older ones go.
-MAX_STATES = 400_000
-MAX_PIECES = 300_000
+MAX_STATES = 150_000
+MAX_PIECES = 150_000
 # Bytes of a long piece after which finished tokens are emitted.
 EMIT_EVERY = 4096
 
@@ -85,11 +85,11 @@ class MergeTransducer:
                     self.ending.append(None)
                 node = step[byte]
             self.ending[node] = rank
-        self._spines: dict[tuple[int, bool], list] = {}
-        self._apart: dict[tuple[int, int], bool] = {}
         self._forget()
 
     def _forget(self) -> None:
+        self._spines: dict[tuple[int, bool], list] = {}
+        self._apart: dict[tuple[int, int], bool] = {}
         start = ((0, None),)
         self.start = _State(start, None, self)
         self.states = {start: self.start}

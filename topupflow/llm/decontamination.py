@@ -25,9 +25,9 @@ from topupflow.llm.common import read_table, text_bytes
 MIN_SCORE = 0.5
 MIN_OVERLAP = 0.5
 SEQUENCE_WORDS = 3
-BLOCK_ITEMS = 8
+BLOCK_ITEMS = 4
 # Items indexed and sent to the executors together; more items mean more scans of the documents.
-ITEMS_PER_INDEX = 5000
+ITEMS_PER_INDEX = 1000
 K1, B = 1.2, 0.75
 
 _FOLD = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
@@ -81,10 +81,11 @@ class ItemIndex:
         at = np.flatnonzero(terms >= 0)
         if not len(at):
             return {}
-        stretch = at // self.longest
+        # Each term counts once in a stretch of text, however often it occurs.
+        stretch, term = np.divmod(np.unique(at // self.longest * len(self.terms) + terms[at]), len(self.terms))
         first = np.flatnonzero(np.diff(stretch, prepend=-1))
         bounds = np.zeros((stretch[-1] + 2, len(self.blocks)), np.float32)
-        bounds[stretch[first]] = np.add.reduceat(self.greatest[terms[at]], first)
+        bounds[stretch[first]] = np.add.reduceat(self.greatest[term], first)
         bounds = bounds[:-1] + bounds[1:]
         found: dict[int, tuple[float, float, float]] = {}
         for start, block in zip(*np.nonzero(bounds >= MIN_SCORE - 1e-4)):
