@@ -15,12 +15,12 @@ most the length of the longest token later, or when the piece ends.
 from __future__ import annotations
 
 import base64
+import gc
 import hashlib
 import math
 import os
 import struct
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -261,12 +261,6 @@ def unfinished_bytes(data: bytes) -> int:
     return begun if due else 0
 
 
-@lru_cache(maxsize=2)
-def _coder(ranks: bytes) -> ByteBpe:
-    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return ByteBpe(table)
-
-
 def encode_documents(documents: DataFrame, rank_file: str | None = None, with_ids: bool = False) -> DataFrame:
     """Encode every text, decode the ids again, and return digests of both.
 
@@ -277,13 +271,12 @@ def encode_documents(documents: DataFrame, rank_file: str | None = None, with_id
     ignored.  The rank file, by default the one in the folder that the
     environment variable TOKENIZER_DIR names, is read where the job starts.
     """
-    with open(rank_file or default_rank_file(), "rb") as file:
-        ranks = file.read()
+    ranks = read_ranks(rank_file or default_rank_file())
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     schema += ", token_ids binary" * with_ids
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(ranks)
+        coder = ByteBpe(ranks)
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 rows = batch.slice(first, 500)
@@ -294,6 +287,9 @@ def encode_documents(documents: DataFrame, rank_file: str | None = None, with_id
                 if with_ids:
                     columns.append(pa.array(packed, pa.binary()))
                 yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in schema.split(", ")])
+        # States refer to each other, so the next task would otherwise start with their memory still taken.
+        del coder
+        gc.collect()
 
     return documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(code, schema)
 

@@ -24,6 +24,8 @@ TRAINING_TEXTS = 20_000
 # The n-grams that tell the classes apart best; others do not count.
 FEATURES = 6000
 TOXIC_FROM = 0.3
+# Text bytes handled at a time; the arrays for them take about a hundred times as much memory.
+SCORED_BYTES = 1 << 18
 
 # Letters in lower case; white space, ASCII punctuation and control characters all as a space.
 _FOLD = np.frombuffer(bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalnum() else 32
@@ -105,7 +107,7 @@ def train_on_labels(documents: DataFrame, labels: DataFrame) -> NgramClassifier:
         """In how many texts of each class an n-gram occurs."""
         counts = np.zeros((2, 1 << HASH_BITS), np.int32)
         every = np.ones(1 << HASH_BITS, bool)
-        for rows, data, starts in text_blocks(batches, column="text"):
+        for rows, data, starts in text_blocks(batches, max_bytes=SCORED_BYTES):
             text, gram = chosen_grams(data, starts, every)
             np.add.at(counts, (rows.column(0).to_numpy()[text], gram), 1)
         gram = np.flatnonzero(counts.any(0))
@@ -123,7 +125,7 @@ def train_on_labels(documents: DataFrame, labels: DataFrame) -> NgramClassifier:
     index[best["gram"]] = np.arange(len(best))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, starts in text_blocks(batches, column="text"):
+        for rows, data, starts in text_blocks(batches, max_bytes=SCORED_BYTES):
             text, gram = chosen_grams(data, starts, index >= 0)
             found = np.split(index[gram].astype(np.int16), np.searchsorted(text, np.arange(1, rows.num_rows)))
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array([f.tobytes() for f in found])],
@@ -156,7 +158,7 @@ def toxicity_scores(documents: DataFrame, classifier: NgramClassifier) -> DataFr
     broadcast = documents.sparkSession.sparkContext.broadcast(classifier)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, starts in text_blocks(batches):
+        for rows, data, starts in text_blocks(batches, max_bytes=SCORED_BYTES):
             yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1),
                                               pa.array(score_block(broadcast.value, data, starts))],
                                              ["doc_id", "held_out", "score"])
@@ -174,7 +176,7 @@ def drop_toxic(documents: DataFrame, classifier: NgramClassifier) -> DataFrame:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index("text")).fill_null("").cast(pa.binary())
-            blocks = text_blocks([pa.RecordBatch.from_arrays([texts], ["text"])])
+            blocks = text_blocks([pa.RecordBatch.from_arrays([texts], ["text"])], max_bytes=SCORED_BYTES)
             scores = [score_block(broadcast.value, data, starts) for _, data, starts in blocks]
             if scores:
                 yield batch.filter(pa.array(np.concatenate(scores) < TOXIC_FROM))
