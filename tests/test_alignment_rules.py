@@ -3,6 +3,7 @@
 Dates are month-day in 2024; all names and numbers are made up for the test.
 """
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -106,6 +107,15 @@ def test_rerun_drifts_by_case_five(spark, result):
     assert case["N0"] == 5
 
 
+def test_unposted_sequences_follow_rules_six_and_seven_when_included(spark):
+    rows = [(i, f"N{i}", date, date, "TYPE-E", "SRC", None, None)
+            for i, date in enumerate([d(1, 5), d(1, 9), d(2, 3), d(2, 20)])]
+    result = align_dates(*_inputs(spark, rows), replace(P, include_unposted=True))
+    got = {r.trx_number: (r.case_no, r.new_date) for r in result.decisions.collect()}
+    assert got == {"N0": (7, d(1, 9)), "N1": (7, d(1, 9)), "N2": (6, d(2, 20)), "N3": (6, d(2, 20))}
+    assert align_dates(*_inputs(spark, rows), P).decisions.count() == 0
+
+
 def test_document_moves_together_and_other_sources_follow(spark):
     rows = [
         (1, "DOC", d(2, 3), d(2, 3), "TYPE-A", "SRC", None, None),

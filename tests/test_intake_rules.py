@@ -39,6 +39,7 @@ CASES = [
     (_request(12, amount=None), "amount_missing"),
     (_request(13, amount="abc"), "amount_invalid"),
     (_request(113, amount="25\n"), "amount_invalid"),
+    (_request(213, amount="9" * 29), "amount_invalid"),   # more digits than the column holds
     (_request(114, date="1/2/2024\n"), "date_invalid"),
     (_request(14, amount="-5"), None),
     (_request(15, amount="0"), None),

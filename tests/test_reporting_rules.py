@@ -1,12 +1,15 @@
 """Error-report rules and the per-owner files, on a small made-up error log."""
 
+import csv
 import glob
 import gzip
+import io
 import os
 from datetime import datetime
 
 import pytest
 
+from topupflow.operators.reporting import REPORT_COLUMNS, owner_report_sizes
 from topupflow.plans.reporting import run_error_report
 from topupflow.sources import Tables, new_run_dir, write_table
 from topupflow.sources.schemas import ADDRESS_BOOK, ERRORS, LOOKUPS, TABLES
@@ -42,10 +45,10 @@ BOOK_ROWS = [("TOPUP_AR", "ar@mail.invalid", None), ("topup_ar", "lower@mail.inv
              ("_IT", None, None)]
 
 
-def _tables(spark, errors):
+def _tables(spark, errors, lookups=LOOKUP_ROWS):
     root = new_run_dir(spark, "test-input")
     paths = {}
-    for name, rows, schema in (("error_log", errors, ERRORS), ("owner_lookups", LOOKUP_ROWS, LOOKUPS),
+    for name, rows, schema in (("error_log", errors, ERRORS), ("owner_lookups", lookups, LOOKUPS),
                                ("mail_recipients", BOOK_ROWS, ADDRESS_BOOK)):
         write_table(spark.createDataFrame(rows, schema), f"{root}/{name}")
         paths[name] = [f"{root}/{name}"]
@@ -89,24 +92,54 @@ def _read_files(folder):
     return rows
 
 
-def test_files_per_owner_round_trip(spark, run):
-    reports = f"{run.out_dir}/reports"
-    owners = sorted(os.path.basename(p) for p in glob.glob(f"{reports}/owner_key=*"))
-    assert owners == ["owner_key= ", "owner_key=AR", "owner_key=IT"]
-    # three AR rows at two rows per file give at most two parts, each with a header;
-    # smaller owners get exactly one file
-    ar_parts = _read_files(f"{reports}/owner_key=AR")
-    assert 1 <= len(ar_parts) <= 2
-    assert all(p.startswith("owner\tprogram_name\t") for p in ar_parts)
-    assert len(_read_files(f"{reports}/owner_key=IT")) == 1
-    back = (spark.read.option("sep", "\t").option("header", True).option("multiLine", True)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(reports))
-    descr = sorted(r.error_descr for r in back.collect())
-    assert descr == sorted(["tab\there and\nnew line", "d", "d", "  padded  ", "d"])
-    blank = back.filter("owner_key = ' '").collect()
-    assert len(blank) == 1 and blank[0].owner == " "
-    assert blank[0].start_date == "29/04/2024 21:00:00"
+def _joined_rows(folder):
+    """The records of an owner's parts, joined in the order of their names."""
+    return list(csv.reader(io.StringIO("".join(_read_files(folder)), newline=""), delimiter="\t"))
+
+
+def test_files_per_owner_round_trip(run):
+    folders = {r.owner: r.report_dir for r in run.manifest.collect()}
+    assert {o: os.path.basename(p) for o, p in folders.items()} == {
+        " ": "owner_key=+", "AR": "owner_key=AR", "IT": "owner_key=IT"}
+    # three AR rows at two rows per file give at most two parts; smaller owners get one file
+    assert 1 <= len(_read_files(folders["AR"])) <= 2
+    assert len(_read_files(folders["IT"])) == 1
+    records = {owner: _joined_rows(folder) for owner, folder in folders.items()}
+    assert all(r[0] == REPORT_COLUMNS for r in records.values())
+    descr = {owner: sorted(r[7] for r in rows[1:]) for owner, rows in records.items()}
+    assert descr == {"AR": ["d", "d", "tab\there and\nnew line"], "IT": ["  padded  "], " ": ["d"]}
+    blank = dict(zip(*records[" "]))
+    assert blank["owner"] == " " and blank["start_date"] == "29/04/2024 21:00:00"
+    assert blank["request_id"] == "9" and blank["sql_code"] == ""
+
+
+def test_joined_parts_hold_one_header_at_any_part_size(spark):
+    errors = [error("XTU_TOPUP_PKG", "E001", key=f"ID_RECORD = {k}") for k in range(40)]
+    for rows_per_file in (3, 1000):
+        run = run_error_report(_tables(spark, errors), AS_OF, rows_per_file=rows_per_file)
+        header, *rows = _joined_rows(run.manifest.first().report_dir)
+        assert header == REPORT_COLUMNS
+        assert sorted(r[5] for r in rows) == sorted(f"ID_RECORD = {k}" for k in range(40))
+
+
+def test_every_owner_name_has_its_own_folder(spark):
+    names = ["AR/IT", "Team: A", "", "*", "~", "007", "7", "É"]
+    lookups = [("TOPUP_ERROR_OWNER", f"E{k}", None, name, None) for k, name in enumerate(names)]
+    errors = [error("XTU_TOPUP_PKG", f"E{k}") for k in range(len(names))]
+    run = run_error_report(_tables(spark, errors, lookups), AS_OF)
+    folders = {r.owner: r.report_dir for r in run.manifest.collect()}
+    assert set(folders) == set(names) and len(set(folders.values())) == len(names)
+    for name, folder in folders.items():
+        assert [r[0] for r in _joined_rows(folder)] == ["owner", name]
+
+
+def test_report_sizes_are_those_of_the_files(run):
+    sizes = owner_report_sizes(run.manifest, f"{run.out_dir}/reports").collect()
+    assert {r.owner: r.rows for r in sizes} == {"AR": 3, "IT": 1, " ": 1}
+    for r in run.manifest.collect():
+        files = glob.glob(f"{r.report_dir}/*.gz")
+        assert [(s.files, s.bytes) for s in sizes if s.owner == r.owner] == [
+            (len(files), sum(map(os.path.getsize, files)))]
 
 
 def test_copies_of_one_row_spread_over_several_files(spark):
@@ -120,8 +153,7 @@ def test_copies_of_one_row_spread_over_several_files(spark):
     finally:
         spark.conf.set(key, before)
     parts = _read_files(f"{run.out_dir}/reports/owner_key=AR")
-    rows = [len(p.splitlines()) - 1 for p in parts]
-    assert sum(rows) == 12 and len(parts) >= 2
+    assert sum(len(p.splitlines()) for p in parts) == 12 + 1 and len(parts) >= 2
 
 
 def test_no_errors_means_no_files_and_no_mail(spark):

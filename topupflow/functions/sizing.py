@@ -24,6 +24,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> Da
     return df
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new folder and read back, so that later steps don't compute it again."""
+    path = new_run_dir(df.sparkSession, job)
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def join_to_keys(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """``rows.join(per_key, key, how)`` for a ``per_key`` with one row per key.
 
@@ -32,6 +39,4 @@ def join_to_keys(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inne
     a key that holds many of the rows.  It is therefore written first, so that
     adaptive execution can split any skewed partition of the join.
     """
-    path = new_run_dir(rows.sparkSession, "per_key")
-    write_table(per_key, path)
-    return rows.join(rows.sparkSession.read.schema(per_key.schema).parquet(path), key, how)
+    return rows.join(written(per_key, "per_key"), key, how)

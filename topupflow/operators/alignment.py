@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topupflow.functions import (DAY_MASK, broadcast_if_small, join_to_keys, month_of,
-                                 ts_literal)
+                                 ts_literal, written)
 
 # The batch source, numbering method and set of books the alignment serves.
 DEFAULT_SOURCE = "TOPUP_AUTO"
@@ -40,12 +40,17 @@ LINE_COLUMNS = ["line_id", "trx_number", "trx_date", "gl_date", "cust_trx_type_n
 
 @dataclass(frozen=True)
 class AlignmentParams:
-    """Run time and the source, method and book whose sequences are aligned."""
+    """Run time and the source, method and book whose sequences are aligned.
+
+    Sequences that have nothing posted yet are left alone unless
+    ``include_unposted`` is set; rules 6 and 7 then apply to them.
+    """
 
     as_of: datetime
     source: str = DEFAULT_SOURCE
     method: str = DEFAULT_METHOD
     book: int = DEFAULT_BOOK
+    include_unposted: bool = False
 
 
 def active_assignments(assignments: DataFrame, p: AlignmentParams,
@@ -126,24 +131,27 @@ def latest_posted_date(history: DataFrame) -> DataFrame:
     return history.groupBy("doc_sequence_id").agg(F.max("trx_date").alias("dsys"))
 
 
-def date_context(pairs: DataFrame, by_month: DataFrame, posted_max: DataFrame) -> DataFrame:
-    """One row per distinct (sequence, number, date) with the sequence's three maxima.
+def sequence_maxima(by_month: DataFrame, posted_max: DataFrame,
+                    include_unposted: bool = False) -> DataFrame:
+    """One row per sequence and month: ``dint``, ``dint_month`` and ``dsys``.
 
-    Sequences with no posted rows are skipped.  ``dint`` is derived from the
-    monthly maxima, which equals the overall maximum whenever a dated line
-    exists, so the lines are aggregated once.  The per-sequence tables hold
-    one row per active sequence, so they are no larger than the size-checked
-    active assignments, and are broadcast.
+    Sequences with no posted rows are skipped, or with ``include_unposted``
+    have a NULL ``dsys``.  ``dint`` is derived from the monthly maxima, which
+    equals the overall maximum whenever a dated line exists, so the lines are
+    aggregated once.
     """
     overall = by_month.groupBy("doc_sequence_id").agg(F.max("dint_month").alias("dint"))
-    sequence_maxima = F.broadcast(posted_max.join(overall, "doc_sequence_id"))
+    return (by_month.join(overall, "doc_sequence_id")
+            .join(posted_max, "doc_sequence_id", "left" if include_unposted else "inner"))
+
+
+def date_context(pairs: DataFrame, maxima: DataFrame) -> DataFrame:
+    """One row per distinct (sequence, number, date) with the three maxima of its month."""
     documents = (pairs.filter(F.col("trx_date").isNotNull())
                  .select("doc_sequence_id", "trx_number", F.col("trx_date").alias("dx"))
                  .distinct())
-    return (documents
-            .withColumn("dx_month", month_of("dx"))
-            .join(sequence_maxima, "doc_sequence_id")
-            .join(by_month.withColumnRenamed("month", "dx_month"), ["doc_sequence_id", "dx_month"])
+    return (documents.withColumn("month", month_of("dx"))
+            .join(maxima, ["doc_sequence_id", "month"])
             .select("doc_sequence_id", "trx_number", "dx", "dint", "dint_month", "dsys"))
 
 
@@ -282,9 +290,8 @@ def unassigned_invoice_lines(lines: DataFrame, pairs: DataFrame, posted_max: Dat
     ``no_sequence`` (no active assignment for the type), ``no_date`` (NULL
     date) or ``unposted_sequence`` (none of its sequences has posted rows).
     """
-    # one row per active sequence with posted rows: bounded by the checked assignments
-    posted_sequences = F.broadcast(posted_max.select("doc_sequence_id")
-                                   .withColumn("posted", F.lit(True)))
+    posted_sequences = broadcast_if_small(posted_max.select("doc_sequence_id")
+                                          .withColumn("posted", F.lit(True)))
     per_line = (pairs.join(posted_sequences, "doc_sequence_id", "left")
                 .groupBy("line_id")
                 .agg(F.max(F.coalesce("posted", F.lit(False))).alias("any_posted")))
@@ -323,12 +330,18 @@ class AlignmentResult:
 
 def align_dates(lines: DataFrame, posted: DataFrame, types: DataFrame, sources: DataFrame,
                 assignments: DataFrame, p: AlignmentParams) -> AlignmentResult:
-    """The whole alignment as lazy DataFrames; only the dimension size checks run now."""
+    """The whole alignment as lazy DataFrames.
+
+    The latest dates of each sequence are computed and written now.  They are
+    few, so once their size is checked the documents join them without a
+    shuffle on the sequence, which has few values.
+    """
     active = active_assignments(assignments, p)
     pairs = assign_sequence(lines, assignments, p, active)
     history = posted_history(posted, types, sources, assignments, p, active)
-    posted_max = latest_posted_date(history)
-    by_month = latest_pending_date_by_month(pairs)
-    classified = classify_date_case(date_context(pairs, by_month, posted_max))
+    posted_max = written(latest_posted_date(history), "sequence_dates")
+    by_month = written(latest_pending_date_by_month(pairs), "sequence_dates")
+    maxima = broadcast_if_small(sequence_maxima(by_month, posted_max, p.include_unposted))
+    classified = classify_date_case(date_context(pairs, maxima))
     decisions = document_date_decisions(classified)
     return AlignmentResult(decisions, classified, pairs, posted_max, lines, p.source)

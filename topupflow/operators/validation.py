@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topupflow.functions import blank_to_null, parse_day_month_year, parse_plain_decimal
-from topupflow.functions.columns import PLAIN_DECIMAL_PATTERN
 
 # Longest accepted values, in characters.
 MAX_ACCOUNT = 50
@@ -30,7 +29,11 @@ def parse_request_fields(requests: DataFrame) -> DataFrame:
 
 
 def request_checks() -> list[tuple[str, Column]]:
-    """The ten ordered checks as (reason, fails-when); needs the parsed columns."""
+    """The ten ordered checks as (reason, fails-when); needs the parsed columns.
+
+    An amount too large for the amount column is invalid too, so that it is
+    answered and never staged as NULL.
+    """
     account = blank_to_null("billing_account")
     date_text = blank_to_null("refill_date_raw")
     amount_text = blank_to_null("refill_amount_raw")
@@ -42,7 +45,7 @@ def request_checks() -> list[tuple[str, Column]]:
         ("date_missing", date_text.isNull()),
         ("date_invalid", F.col("refill_date").isNull()),
         ("amount_missing", amount_text.isNull()),
-        ("amount_invalid", ~amount_text.rlike(PLAIN_DECIMAL_PATTERN)),
+        ("amount_invalid", F.col("refill_amount").isNull()),
         ("transaction_id_missing", transaction.isNull()),
         ("transaction_id_too_long", F.length(transaction) > MAX_TRANSACTION_ID),
         ("overall_id_missing", overall.isNull()),

@@ -9,7 +9,7 @@ parameters below.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,8 +62,10 @@ def run_alignment(tables: Tables, p: AlignmentParams = DEFAULT_PARAMS,
     write_table(_align(tables, p).decisions, decisions_path)
     decisions = spark.read.parquet(decisions_path)
     rewritten = ops.rewrite_lines(tables.df("invoice_lines"), decisions, p.source)
-    write_table(rewritten.select(*ops.LINE_COLUMNS), lines_path)
-    write_table(ops.date_change_audit(rewritten, decisions), audit_path)
+    # The lines keep their original date and case number in two extra columns,
+    # so the audit reads what was written and the lines are joined only once.
+    write_table(rewritten, lines_path)
+    write_table(ops.date_change_audit(spark.read.parquet(lines_path), decisions), audit_path)
     audit = spark.read.parquet(audit_path)
     moved = audit.agg(F.sum("moved")).first()[0] or 0
     return AlignmentRun(scan_table(spark, lines_path, INVOICE_LINES), audit, int(moved), out_dir)
@@ -151,6 +153,12 @@ def align_invoice_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     return run.lines.select("line_id", "trx_number", "trx_date", "gl_date", "attribute5")
 
 
+def align_with_unposted_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs the job on all active sequences, also those that have nothing posted yet."""
+    run = run_alignment(_tables(spark, base_dir), replace(DEFAULT_PARAMS, include_unposted=True))
+    return run.lines.select("line_id", "trx_number", "trx_date", "gl_date", "attribute5")
+
+
 def align_until_stable(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reruns alignment on its own output until no trx_date moves.
 
