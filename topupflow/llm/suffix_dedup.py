@@ -188,7 +188,8 @@ def repeated_passages(documents: DataFrame, min_bytes: int = MIN_BYTES, bucket_b
             alone = names.filter("copies = 1")
             partners = repeated.join(alone.select("bucket").distinct(), "bucket", "left_semi")
             open_runs = staged(alone.unionByName(partners).select("first.*"), "suffixes")
-            runs = _refined_runs(texts, open_runs, deeper, min_bytes)
+            # Both passes below read these few runs, so the texts are joined and cut only once.
+            runs = staged(_refined_runs(texts, open_runs, deeper, min_bytes), "suffixes")
     return texts, staged(found[0].unionAll(found[1]).unionAll(found[2]), "suffixes")
 
 
