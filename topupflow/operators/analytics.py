@@ -219,3 +219,49 @@ def promotion_retry_backlog(staging: DataFrame, errors: DataFrame) -> DataFrame:
     return (failed.join(logged, "transaction_id", "left")
             .groupBy("error_code", F.coalesce("runs", F.lit(0)).cast("bigint").alias("runs"))
             .agg(F.sum("rows").cast("bigint").alias("rows"), F.sum("amount").cast(AMOUNT).alias("amount")))
+
+
+def open_rejections(requests: DataFrame, *known: DataFrame) -> DataFrame:
+    """Requests that failed a field check and were never delivered correctly since.
+
+    A rejection is settled once its transaction id is in one of the ``known``
+    tables, on a valid request, or on a later one (which then speaks for the
+    id).  So each id leaves at most its last request, found by one
+    aggregation.  Requests without an id match nothing and always stay open.
+    ``attempts`` counts all requests with the id.
+    """
+    sent = ["received_at", "billing_account", "reason", "refill_amount"]
+    columns = ["arrival_seq", "received_at", "billing_account", "transaction_id", "reason", "refill_amount",
+               "attempts"]
+    checked = validate_requests(requests)
+    has_id = blank_to_null("transaction_id").isNotNull()
+    nameless = checked.filter(~has_id).withColumn("attempts", F.lit(1).cast("bigint"))
+    last = (checked.filter(has_id).groupBy("transaction_id")
+            .agg(F.max(F.struct("arrival_seq", *sent)).alias("last"), F.count(F.lit(1)).alias("attempts"),
+                 F.count_if(F.col("reason").isNull()).alias("valid"))
+            .filter(F.col("valid") == 0).select("transaction_id", "attempts", "last.*"))
+    for table in known:
+        last = last.join(table.select("transaction_id").distinct(), "transaction_id", "left_anti")
+    return nameless.select(*columns).unionByName(last.select(*columns))
+
+
+CONTROL_PARTS = ["opening", "added", "removed", "closing"]
+
+
+def control_totals(tables: list[str], parts: dict[tuple[str, str], DataFrame]) -> DataFrame:
+    """Rows and amounts of each table before, during and after a business cycle.
+
+    ``parts`` maps (table, part) to top-ups, where part is one of opening,
+    added, removed and closing.  A table balances when closing is opening plus
+    added minus removed.  Tables without rows get zeros.
+    """
+    spark = next(iter(parts.values())).sparkSession
+    rows = spark.createDataFrame([(t, None, None) for t in tables], "table_name string, part string, refill_amount decimal(38,10)")
+    for (table, part), df in parts.items():
+        rows = rows.unionByName(df.select(F.lit(table).alias("table_name"), F.lit(part).alias("part"),
+                                          "refill_amount"))
+    own = lambda part: F.coalesce(F.col("part") == part, F.lit(False))
+    counts = [F.count_if(own(p)).alias(f"{p}_rows") for p in CONTROL_PARTS]
+    amounts = [F.coalesce(F.sum(F.when(own(p), F.col("refill_amount"))), F.lit(0)).cast(AMOUNT).alias(f"{p}_amount")
+               for p in CONTROL_PARTS]
+    return rows.groupBy("table_name").agg(*counts, *amounts)

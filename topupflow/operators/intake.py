@@ -54,6 +54,36 @@ def classify_intake(requests: DataFrame, staging: DataFrame) -> DataFrame:
             .unionByName(answered.select(*CLASSIFIED_COLUMNS)))
 
 
+def classify_with_history(requests: DataFrame, archive: DataFrame, ledger: DataFrame,
+                          staging: DataFrame) -> DataFrame:
+    """Like :func:`classify_intake`, but an id is known for ever once any table has held it.
+
+    Purges and archiving take rows out of staging, so staging alone would let a
+    replay of an old request in, and it would be billed twice.  Every known id
+    is a ``duplicate``; ``known_in`` names the first of archive, ledger,
+    staging and feed (accepted earlier in this run) that holds it.
+    """
+    checked = validate_requests(requests)
+    failed = checked.filter(F.col("reason").isNotNull()).withColumns(
+        {"accepted": F.lit(False), "known_in": F.lit(None).cast("string")})
+    valid = checked.filter(F.col("reason").isNull())
+    places = {"archive": archive, "ledger": ledger, "staging": staging}
+    ids = [df.filter(F.col("transaction_id").isNotNull()).select("transaction_id", F.lit(name).alias("place"))
+           for name, df in places.items()]
+    # The places happen to be in alphabetical order, so the least name is the first place.
+    known = (ids[0].unionByName(ids[1]).unionByName(ids[2])
+             .groupBy("transaction_id").agg(F.min("place").alias("place")))
+    per_id = (valid.groupBy("transaction_id").agg(F.min("arrival_seq").alias("first_arrival"))
+              .join(known, "transaction_id", "left"))
+    known_in = F.coalesce("place", F.when(F.col("arrival_seq") != F.col("first_arrival"), F.lit("feed")))
+    answered = (join_to_keys(valid, per_id, "transaction_id")
+                .withColumn("known_in", known_in)
+                .withColumn("accepted", F.col("known_in").isNull())
+                .withColumn("reason", F.when(~F.col("accepted"), F.lit("duplicate"))))
+    columns = [*CLASSIFIED_COLUMNS, "known_in"]
+    return failed.select(*columns).unionByName(answered.select(*columns))
+
+
 def stage_rows(numbered: DataFrame) -> DataFrame:
     """Staging rows for accepted, numbered requests: text unchanged, status NULL."""
     return numbered.select(
@@ -66,12 +96,16 @@ def stage_rows(numbered: DataFrame) -> DataFrame:
 
 
 def intake_responses(classified: DataFrame, numbered: DataFrame) -> DataFrame:
-    """``arrival_seq, result_code, reason, id_record``: 0 for accepted, 1 otherwise."""
+    """``arrival_seq, result_code, reason, id_record``: 0 for accepted, 1 otherwise.
+
+    ``known_in`` is kept where the classification has it.
+    """
+    extra = [c for c in ("known_in",) if c in classified.columns]
     rejected = classified.filter(~F.col("accepted")).select(
         "arrival_seq", F.lit(1).alias("result_code"), "reason",
-        F.lit(None).cast("bigint").alias("id_record"))
+        F.lit(None).cast("bigint").alias("id_record"), *extra)
     accepted = numbered.select("arrival_seq", F.lit(0).alias("result_code"),
-                               F.lit(None).cast("string").alias("reason"), "id_record")
+                               F.lit(None).cast("string").alias("reason"), "id_record", *extra)
     return rejected.unionByName(accepted)
 
 

@@ -74,6 +74,27 @@ def purge_staging(staging: DataFrame, reconciled: DataFrame, as_of, months: int)
     return stay.unionByName(orphans.select(*staging.columns))
 
 
+def orphan_repairs(reconciled: DataFrame, archive: DataFrame) -> DataFrame:
+    """Adds ``repair`` to reconciled rows: what becomes of an orphan, NULL for confirmed rows.
+
+    An orphan whose id the archive holds was archived before its staging row
+    expired, so it is ``purged``.  Any other never reached the ledger and is
+    ``reopened`` for promotion.
+    """
+    return (reconciled.join(_ids(archive, "archived"), "id_record", "left")
+            .withColumn("repair", F.when(F.col("action") == "E004", F.when(F.col("archived"), F.lit("purged"))
+                                         .otherwise(F.lit("reopened"))))
+            .drop("archived"))
+
+
+def reopened_staging(staging: DataFrame, repairs: DataFrame, as_of, months: int) -> DataFrame:
+    """Staging without purged orphans and with status NULL on reopened ones; no join is needed."""
+    stay = staging.filter(~_counts_true(_is_expired(as_of, months)))
+    status = F.when(F.col("repair").isNull(), F.col("status"))
+    expired = repairs.filter(F.coalesce("repair", F.lit("")) != "purged").withColumn("status", status)
+    return stay.unionByName(expired.select(*staging.columns))
+
+
 def archive_candidates(settled: DataFrame, archive: DataFrame) -> DataFrame:
     """Adds ``action``: archived, or E003 when the archive already holds the id."""
     return (settled.join(_ids(archive, "already_archived"), "id_record", "left")

@@ -153,10 +153,11 @@ def align_invoice_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     return run.lines.select("line_id", "trx_number", "trx_date", "gl_date", "attribute5")
 
 
-def align_with_unposted_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+def align_all_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs the job on all active sequences, also those that have nothing posted yet."""
     run = run_alignment(_tables(spark, base_dir), replace(DEFAULT_PARAMS, include_unposted=True))
-    return run.lines.select("line_id", "trx_number", "trx_date", "gl_date", "attribute5")
+    return spark.read.parquet(f"{run.out_dir}/invoice_lines").select(
+        "line_id", "trx_number", "trx_date", "gl_date", "attribute5", "case_no")
 
 
 def align_until_stable(spark: SparkSession, base_dir: str) -> DataFrame:

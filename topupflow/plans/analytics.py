@@ -87,3 +87,9 @@ def archive_ledger_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
 def promotion_retry_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return ops.promotion_retry_backlog(t.df("topup_staging"), t.df("error_log"))
+
+
+def open_rejections(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return ops.open_rejections(t.df("topup_requests"), t.df("topup_staging"), t.df("topup_ledger"),
+                               t.df("topup_archive"))

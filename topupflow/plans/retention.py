@@ -20,6 +20,7 @@ from topupflow.context import RETENTION_PROCEDURE, RunContext
 from topupflow.functions import ts_literal
 from topupflow.operators import retention as ops
 from topupflow.operators.errors import reset_errors
+from topupflow.plans.promotion import run_promotion
 from topupflow.sources import Tables, new_run_dir, scan_table, write_table
 from topupflow.sources.schemas import ARCHIVE, STAGING
 
@@ -36,6 +37,9 @@ DEFAULT_LEDGER_MONTHS = 18
 DEFAULT_FIRST_MONTH = date(2025, 10, 1)
 DEFAULT_LAST_MONTH = date(2025, 12, 1)
 
+# Default repair of orphans: mid-January 2026, after the year-end runs have reported them.
+DEFAULT_REPAIR_CONTEXT = DEFAULT_CONTEXT.at(datetime(2026, 1, 15, 12, 0, 0))
+
 RETENTION_TABLES = ["topup_staging", "topup_ledger", "topup_archive", "error_log"]
 ACTION_COLUMNS = ["table_name", "id_record", "action"]
 
@@ -133,6 +137,35 @@ def run_catch_up(tables: Tables, first_month: date, last_month: date,
     return results, tables
 
 
+def run_orphan_repair(tables: Tables, ctx: RunContext = DEFAULT_REPAIR_CONTEXT,
+                      staging_months: int = DEFAULT_STAGING_MONTHS,
+                      out_dir: str | None = None) -> tuple[DataFrame, Tables]:
+    """Resolve promoted staging rows without a ledger row, which retention keeps reporting.
+
+    Orphans that the archive holds go.  The others are made pending again and
+    promoted together with all other pending rows.  Returns ``id_record,
+    transaction_id, action`` per orphan (purged, inserted, E001 or E002) and
+    the tables as the repair left them.
+    """
+    spark = tables.spark
+    out_dir = out_dir or new_run_dir(spark, "repair_orphans")
+    staging = tables.df("topup_staging")
+    expired = ops.select_expired_staging(staging, ctx.as_of, staging_months)
+    repairs_path, staging_path = f"{out_dir}/orphan_repairs", f"{out_dir}/topup_staging"
+    write_table(ops.orphan_repairs(ops.reconcile_staging(expired, tables.df("topup_ledger")),
+                                   tables.df("topup_archive")), repairs_path)
+    repairs = spark.read.parquet(repairs_path)
+    write_table(ops.reopened_staging(staging, repairs, ctx.as_of, staging_months), staging_path)
+    promotion = run_promotion(tables.replaced("topup_staging", staging_path), ctx, f"{out_dir}/promotion")
+    if promotion.return_code != 0:
+        raise RuntimeError(f"promotion failed: {promotion.message}")
+    purged = repairs.filter(F.col("repair") == "purged").select(
+        "id_record", "transaction_id", F.lit("purged").alias("action"))
+    reopened = (repairs.filter(F.col("repair") == "reopened").select("id_record", "transaction_id")
+                .join(promotion.outcomes.select("id_record", F.col("outcome").alias("action")), "id_record"))
+    return purged.unionByName(reopened), promotion.tables
+
+
 # ---- entry points over a folder of tables ---------------------------------
 
 def _tables(spark: SparkSession, base_dir: str) -> Tables:
@@ -212,3 +245,9 @@ def retention_catch_up(spark: SparkSession, base_dir: str) -> DataFrame:
     results, _ = run_catch_up(_tables(spark, base_dir), DEFAULT_FIRST_MONTH, DEFAULT_LAST_MONTH,
                               DEFAULT_STAGING_MONTHS, DEFAULT_LEDGER_MONTHS)
     return results
+
+
+def repair_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs the repair and returns what became of each orphan."""
+    actions, _ = run_orphan_repair(_tables(spark, base_dir))
+    return actions

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from topupflow.operators.intake import classify_intake
 from topupflow.plans.intake import IntakeOutputs, current_watermark, intake_step
 from topupflow.sources import Tables
 from topupflow.sources.schemas import INTAKE_COUNTS, REQUESTS, RESPONSES, STAGING
@@ -41,7 +42,7 @@ class IntakeStream:
         path = lambda name: self.outputs.path(name, batch_id, attempt)
         out = IntakeOutputs(path("classified_requests"), path("topup_staging"),
                             path("responses"), path("intake_counts"))
-        new_mark = intake_step(batch, self.staging(), self.outputs.last_id(self.start_id), out)
+        new_mark = intake_step(classify_intake(batch, self.staging()), self.outputs.last_id(self.start_id), out)
         self.outputs.commit(batch_id, attempt, new_mark)
 
     def responses(self) -> DataFrame:
