@@ -169,3 +169,11 @@ def test_shuffled_words_are_less_likely(spark):
     documents = spark.createDataFrame(list(enumerate(orderly + mixed)), "doc_id long, text string")
     rows = {r["doc_id"]: r["mean_log_likelihood"] for r in pseudo_likelihood.score_documents(documents).collect()}
     assert max(rows[60 + k] for k in range(10)) < min(rows[k] for k in range(60))
+
+
+def test_rare_words_are_scored_by_their_own_count(spark, monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "VOCABULARY", 2)
+    texts = ["a often b", "a once b", *["a b often a b"] * 30]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r["doc_id"]: r["log_likelihood"] for r in pseudo_likelihood.score_documents(documents).collect()}
+    assert rows[0] > rows[1] + 1

@@ -9,7 +9,8 @@ within the class by how often the corpus has it.  The network sees only the
 classes of the two neighbours.  Counts of all triples of classes therefore hold
 everything that training needs to know of the corpus: Spark counts them over
 all documents, and the network is trained in numpy on the counts, just as if it
-saw every word.
+saw every word.  The counts of rare words are joined to the documents, so each
+word has its own, however many different words there are.
 """
 
 from __future__ import annotations
@@ -20,12 +21,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topupflow.llm.common import read_table, staged, text_bytes
 
-# Frequent words that are told apart; all others are equally likely members of the last class.
+# Frequent words that the model holds; the counts of all others stay in a table.
 VOCABULARY = 30_000
 CLASSES = 64
 # The most frequent words have a class each; the others share classes of equal weight.
@@ -64,7 +66,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
 class WindowModel:
     """Number of each known word, class and chance within it of each number, and the network's answers.
 
-    Number 0 stands for all other words.  ``log_chance[left, right, class]``
+    Number 0 stands for all other words, whose counts :func:`with_rare_words` adds.  ``log_chance[left, right, class]``
     is the network evaluated for all pairs of neighbours; a neighbour beyond
     the text has the class ``CLASSES``.
     """
@@ -94,9 +96,9 @@ class WindowModel:
 def choose_vocabulary(counts: DataFrame) -> WindowModel:
     """Number the most frequent words and put them into classes by frequency."""
     top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
-    kinds, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    [total] = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()
     n = np.array([0, *(r["n"] for r in top)], float)
-    others, other_kinds = total - n.sum(), max(kinds - len(top), 1)
+    others = total - n.sum()
     classes = np.arange(-1, len(n) - 1)
     shared = n[OWN_CLASS + 1:]
     if len(shared):
@@ -105,7 +107,8 @@ def choose_vocabulary(counts: DataFrame) -> WindowModel:
     classes[0] = CLASSES - 1
     n[0] = max(others, 1)
     within = n / np.bincount(classes, n, CLASSES)[classes]
-    within[0] /= other_kinds
+    # The count of the word itself is still to be multiplied in.
+    within[0] /= n[0]
     return WindowModel({bytes(r["word"]): k for k, r in enumerate(top, 1)}, classes, np.log(within))
 
 
@@ -161,6 +164,14 @@ def triple_counts(texts: DataFrame, model: WindowModel) -> np.ndarray:
     return counts.reshape(shape)
 
 
+def with_rare_words(scores: DataFrame, rare: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add the logarithms of the counts of ``rare`` words to the score of their row."""
+    shares = (rare.select("row", F.explode("rare").alias("word")).join(counts, "word")
+              .groupBy("row").agg(F.sum(F.log("n")).alias("shares")))
+    total = F.col("log_likelihood") + F.coalesce("shares", F.lit(0.0))
+    return scores.join(shares, "row", "left").select("doc_id", "n_words", total.alias("log_likelihood"))
+
+
 def score_documents(documents: DataFrame) -> DataFrame:
     """Train the model on all documents and score each of them.
 
@@ -170,20 +181,27 @@ def score_documents(documents: DataFrame) -> DataFrame:
     and counts in training.  Other columns are ignored.
     """
     texts = documents.select(text_bytes().alias("text"))
-    model = choose_vocabulary(staged(word_counts(texts), "pseudo-likelihood"))
+    counts = staged(word_counts(texts), "pseudo-likelihood")
+    model = choose_vocabulary(counts)
     model.log_chance = train(triple_counts(texts, model))
     broadcast = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, row = broadcast.value.numbers, TaskContext.get().partitionId() << 40
         for batch in batches:
-            scored = [broadcast.value.log_likelihood(t.as_py()) for t in batch.column(1)]
+            texts = batch.column(1).to_pylist()
+            scored = [broadcast.value.log_likelihood(t) for t in texts]
+            rare = [[w for w in words_of(t) if w not in known] for t in texts]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([n for n, _ in scored], pa.int64()), pa.array([s for _, s in scored], pa.float64())],
-                ["doc_id", "n_words", "log_likelihood"])
+                [pa.array(range(row, row + len(texts)), pa.int64()), batch.column(0), pa.array([n for n, _ in scored], pa.int64()),
+                 pa.array([s for _, s in scored], pa.float64()), pa.array(rare, pa.list_(pa.binary()))],
+                ["row", "doc_id", "n_words", "log_likelihood", "rare"])
+            row += len(texts)
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    return (documents.select("doc_id", text_bytes().alias("text"))
-            .mapInArrow(score, f"doc_id {id_type}, n_words long, log_likelihood double")
+    scores = staged(documents.select("doc_id", text_bytes().alias("text")).mapInArrow(
+        score, f"row long, doc_id {id_type}, n_words long, log_likelihood double, rare array<binary>"), "pseudo-likelihood")
+    return (with_rare_words(scores, scores, counts)
             .withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_words")))
 
 
