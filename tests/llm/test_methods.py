@@ -173,7 +173,25 @@ def test_shuffled_words_are_less_likely(spark):
 
 def test_rare_words_are_scored_by_their_own_count(spark, monkeypatch):
     monkeypatch.setattr(pseudo_likelihood, "VOCABULARY", 2)
-    texts = ["a often b", "a once b", *["a b often a b"] * 30]
+    texts = ["a often b", "a once b", *["a often b"] * 30]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = {r["doc_id"]: r["log_likelihood"] for r in pseudo_likelihood.score_documents(documents).collect()}
     assert rows[0] > rows[1] + 1
+
+
+def test_words_are_predicted_from_the_words_beside_them(spark):
+    rng = random.Random(6)
+    orders = [rng.sample(range(150), 150) for _ in range(60)]
+    texts = [" ".join(f"left{k:03} right{k:03}" for k in order) for order in orders]
+    texts.append(" ".join(f"left{k:03} right{k ^ 1:03}" for k in orders[0]))
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r["doc_id"]: r["mean_log_likelihood"] for r in pseudo_likelihood.score_documents(documents).collect()}
+    assert min(rows[k] for k in range(60)) > rows[60] + 0.5
+
+
+def test_chances_of_all_words_add_up_to_one():
+    network = pseudo_likelihood.Network(np.array([50, 20, 20, 7, 3, 1]))
+    network.weights += np.random.default_rng(1).standard_normal(network.weights.shape).astype(np.float32)
+    own = np.arange(6)
+    chances = network.log_chances(np.full(6, 2), own, np.full(6, network.edge))
+    assert np.exp(chances).sum() == pytest.approx(1, abs=1e-4)

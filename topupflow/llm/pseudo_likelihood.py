@@ -4,19 +4,23 @@ The model hides each word in turn and predicts it from the word on either
 side.  The logarithms of these probabilities, summed over a document, are its
 pseudo-likelihood.
 
-A word is predicted in two steps: its class by the network, then the word
-within the class by how often the corpus has it.  The network sees only the
-classes of the two neighbours.  Counts of all triples of classes therefore hold
-everything that training needs to know of the corpus: Spark counts them over
-all documents, and the network is trained in numpy on the counts, just as if it
-saw every word.  The counts of rare words are joined to the documents, so each
-word has its own, however many different words there are.
+Each frequent word is a unit of the model, and the other words share units by
+their hash.  The network joins the embeddings of both neighbours and decides
+its way through a tree of all units.  A word that shares its unit is then as
+likely within it as the corpus has it.  These counts stay in a table that is
+joined to the documents, however many different words there are.
+
+Copies of the network train side by side, each on its part of the documents,
+and their changes are averaged after each round.  Together they see every word.
 """
 
 from __future__ import annotations
 
+import copy
+import heapq
+import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,14 +31,18 @@ from pyspark.sql import functions as F
 
 from topupflow.llm.common import read_table, staged, text_bytes
 
-# Frequent words that the model holds; the counts of all others stay in a table.
+# Frequent words with a unit each, and units that all others share.  Unit numbers fit into 16 bits.
 VOCABULARY = 30_000
-CLASSES = 64
-# The most frequent words have a class each; the others share classes of equal weight.
-OWN_CLASS = 40
-EMBEDDING = 16
-HIDDEN = 32
-ROUNDS = 400
+SHARED_UNITS = 4096
+# Values of an embedding, and one for biases.
+VALUES = 16
+# Words that the network sees before each of its steps.
+STEP_WORDS = 4096
+RATE = 0.1
+# Times that the copies are averaged, each after another part of the documents.
+ROUNDS = 4
+# A smaller corpus is read repeatedly until the network has seen this many words.
+LEAST_WORDS = 2_000_000
 # Different words that a task counts before it hands them on.
 COUNTED_WORDS = 200_000
 
@@ -63,105 +71,175 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 
 @dataclass
-class WindowModel:
-    """Number of each known word, class and chance within it of each number, and the network's answers.
+class Units:
+    """Units of the model, the most frequent first.
 
-    Number 0 stands for all other words, whose counts :func:`with_rare_words` adds.  ``log_chance[left, right, class]``
-    is the network evaluated for all pairs of neighbours; a neighbour beyond
-    the text has the class ``CLASSES``.
+    ``own`` has the units of frequent words and ``shared`` the unit of each
+    hash.  ``counts`` says how often the corpus has each unit.  The number
+    after the last unit marks the end of a text.
     """
 
-    numbers: dict[bytes, int]
-    classes: np.ndarray
-    log_within: np.ndarray
-    log_chance: np.ndarray | None = None
+    own: dict[bytes, int]
+    shared: np.ndarray
+    counts: np.ndarray
 
-    def read(self, text: bytes) -> np.ndarray:
+    def read(self, text: bytes) -> tuple[np.ndarray, list[bytes]]:
+        """The units of a text with an end mark, and its words that share units."""
         words = words_of(text)
-        return np.fromiter(map(self.numbers.get, words, [0] * len(words)), np.int64, len(words))
+        units = np.fromiter(map(self.own.get, words, [-1] * len(words)), np.int64, len(words))
+        at = np.flatnonzero(units < 0)
+        rare = [words[k] for k in at.tolist()]
+        units[at] = self.shared[[zlib.crc32(w) % SHARED_UNITS for w in rare]] if rare else 0
+        return np.append(units, len(self.counts)).astype("<u2"), rare
 
-    def triples(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Left neighbour, right neighbour and own class of each word."""
-        own = self.classes[numbers]
-        padded = np.concatenate([[CLASSES], own, [CLASSES]])
-        return padded[:-2], padded[2:], own
 
-    def log_likelihood(self, text: bytes) -> tuple[int, float]:
-        numbers = self.read(text)
-        if not len(numbers):
-            return 0, 0.0
-        return len(numbers), float(self.log_chance[self.triples(numbers)].sum() + self.log_within[numbers].sum())
-
-
-def choose_vocabulary(counts: DataFrame) -> WindowModel:
-    """Number the most frequent words and put them into classes by frequency."""
+def choose_units(counts: DataFrame) -> Units:
+    """Give frequent words a unit each and let the others share units by hash."""
     top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
-    [total] = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()
-    n = np.array([0, *(r["n"] for r in top)], float)
-    others = total - n.sum()
-    classes = np.arange(-1, len(n) - 1)
-    shared = n[OWN_CLASS + 1:]
-    if len(shared):
-        mass = (np.cumsum(shared) - shared / 2) / shared.sum()
-        classes[OWN_CLASS + 1:] = OWN_CLASS + (mass * (CLASSES - 1 - OWN_CLASS)).astype(int)
-    classes[0] = CLASSES - 1
-    n[0] = max(others, 1)
-    within = n / np.bincount(classes, n, CLASSES)[classes]
-    # The count of the word itself is still to be multiplied in.
-    within[0] /= n[0]
-    return WindowModel({bytes(r["word"]): k for k, r in enumerate(top, 1)}, classes, np.log(within))
-
-
-def train(counts: np.ndarray) -> np.ndarray:
-    """Train the network on ``counts[left, right, class]`` and return its log-probabilities.
-
-    Each neighbour has an embedding for its side; a tanh layer joins both,
-    and a softmax layer gives the class.  Adam follows the full gradient.
+    n = np.zeros(len(top) + SHARED_UNITS, np.int64)
+    for row in counts.groupBy((F.crc32("word") % SHARED_UNITS).alias("hash")).agg(F.sum("n").alias("n")).collect():
+        n[len(top) + row["hash"]] = row["n"]
+    for k, row in enumerate(top):
+        n[k] = row["n"]
+        n[len(top) + zlib.crc32(row["word"]) % SHARED_UNITS] -= row["n"]
+    order = np.argsort(-n, kind="stable")
+    place = np.argsort(order)
+    return Units({bytes(r["word"]): k for r, k in zip(top, place.tolist())}, place[len(top):], n[order][:np.count_nonzero(n)])
+
+
+class Network:
+    """Predicts a unit from its neighbours by a way through a Huffman tree.
+
+    At each node the network decides between two branches, and both neighbours
+    bear on every decision.  ``weights`` has a column for each unit as left
+    neighbour, as right neighbour, and for each node.  The last row holds the
+    biases of nodes, which start at the frequencies of their branches.
     """
-    rng = np.random.default_rng(5)
-    sides = CLASSES + 1
-    shapes = [(sides, EMBEDDING), (sides, EMBEDDING), (2 * EMBEDDING, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,)]
-    weights = [(rng.standard_normal(s) * 0.3 * (len(s) > 1)).astype(np.float32) for s in shapes]
-    mean, square = ([np.zeros_like(w) for w in weights] for _ in range(2))
-    target = (counts.reshape(-1, CLASSES) / max(counts.sum(), 1)).astype(np.float32)
-    mass = target.sum(1, keepdims=True)
-    for step in range(1, ROUNDS + 2):
-        left, right, inner, inner_bias, outer, outer_bias = weights
-        joined = np.concatenate([np.repeat(left, sides, 0), np.tile(right, (sides, 1))], 1)
-        hidden = np.tanh(joined @ inner + inner_bias)
-        scores = hidden @ outer + outer_bias
-        scores -= scores.max(1, keepdims=True)
-        scores -= np.log(np.exp(scores).sum(1, keepdims=True))
-        if step > ROUNDS:
-            return scores.reshape(sides, sides, CLASSES)
-        error = np.exp(scores) * mass - target
-        back = (error @ outer.T) * (1 - hidden ** 2)
-        sent = (back @ inner.T).reshape(sides, sides, 2, EMBEDDING)
-        gradients = [sent[:, :, 0].sum(1), sent[:, :, 1].sum(0), joined.T @ back, back.sum(0), hidden.T @ error, error.sum(0)]
-        for w, g, m, s in zip(weights, gradients, mean, square):
-            m += 0.1 * (g - m)
-            s += 0.01 * (g * g - s)
-            w -= 0.02 * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
-
-
-def triple_counts(texts: DataFrame, model: WindowModel) -> np.ndarray:
-    """How often each class stands between each pair of neighbours, over all texts."""
-    shape = (CLASSES + 1, CLASSES + 1, CLASSES)
-    broadcast = texts.sparkSession.sparkContext.broadcast(model)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(np.prod(shape), np.int64)
+    def __init__(self, counts: np.ndarray):
+        self.edge = size = len(counts)
+        self.right, self.node = size + 1, 2 * size + 2
+        self.weights = np.zeros((VALUES, self.node + size), np.float32)
+        self.weights[:-1, :self.node] = np.random.default_rng(5).standard_normal((VALUES - 1, self.node)) * 0.3
+        heap = [(n, k) for k, n in enumerate(counts.tolist())]
+        heapq.heapify(heap)
+        parent = np.zeros(2 * size, np.int64)
+        branch = np.zeros(2 * size, np.float32)
+        for node in range(size, 2 * size - 1):
+            (n, a), (m, b) = heapq.heappop(heap), heapq.heappop(heap)
+            parent[[a, b]], branch[[a, b]] = node, (1, -1)
+            self.weights[-1, self.node + node - size] = np.log(n / m)
+            heapq.heappush(heap, (n + m, node))
+        # The nodes above each unit and the branch taken there, one unit after the other.
+        unit, at, steps = np.arange(size), np.arange(size), []
+        while len(unit := unit[at < 2 * size - 2]):
+            at = at[at < 2 * size - 2]
+            steps.append((unit, parent[at] - size, branch[at]))
+            at = parent[at]
+        units, nodes, branches = map(np.concatenate, zip(*steps)) if steps else (np.zeros(0, int),) * 3
+        order = np.argsort(units, kind="stable")
+        self.nodes, self.branches = nodes[order].astype(np.int32), branches[order].astype(np.float32)
+        self.first = np.searchsorted(units[order], np.arange(size + 1))
+
+    def _decide(self, left: np.ndarray, own: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The hidden layer, and for each node on the ways to ``own``: word, node, branch, weights and score."""
+        hidden = np.tanh(self.weights[:, left] + self.weights[:, right + self.right])
+        hidden[-1] = 1
+        length = self.first[own + 1] - self.first[own]
+        word = np.repeat(np.arange(len(own)), length)
+        at = np.arange(len(word)) + np.repeat(self.first[own] - np.cumsum(length) + length, length)
+        nodes, branches = self.nodes[at], self.branches[at]
+        weights = self.weights[:, self.node:].take(nodes, 1)
+        return hidden, word, nodes, branches, weights, np.einsum("ij,ij->j", weights, hidden.take(word, 1)) * branches
+
+    def log_chances(self, left: np.ndarray, own: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Log-probability of each unit between its neighbours."""
+        _, word, _, _, _, scores = self._decide(left, own, right)
+        return -np.bincount(word, np.log1p(np.exp(-scores)), len(own))
+
+    def learn(self, left: np.ndarray, own: np.ndarray, right: np.ndarray, squares: np.ndarray) -> None:
+        """One step by Adagrad, with ``squares`` of earlier gradients for each column."""
+        if self.edge < 2:
+            return
+        hidden, word, nodes, branches, weights, scores = self._decide(left, own, right)
+        missed = -branches / (1 + np.exp(scores))
+        weights *= missed
+        back = np.add.reduceat(weights, np.flatnonzero(np.diff(word, prepend=-1)), 1) * (1 - hidden ** 2)
+
+        def step(columns: np.ndarray, start: int, gradient: Callable[[np.ndarray], np.ndarray]) -> None:
+            order = np.argsort(columns.astype(np.uint16), kind="stable")
+            first = np.flatnonzero(np.diff(columns[order], prepend=-1))
+            sums, at = np.add.reduceat(gradient(order), first, 1), columns[order[first]] + start
+            squares[at] += np.square(sums).mean(0)
+            self.weights[:, at] -= sums * (RATE / np.sqrt(squares[at]))
+
+        step(nodes, self.node, lambda order: hidden.take(word[order], 1) * missed[order])
+        step(left, 0, lambda order: back.take(order, 1))
+        step(right, self.right, lambda order: back.take(order, 1))
+
+
+def contexts(texts: list[bytes], edge: int, size: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Left neighbour, unit, right neighbour and text number of all words, ``size`` at a time."""
+    units = np.frombuffer(np.array([edge], "<u2").tobytes() + b"".join(texts), "<u2")
+    text = 0
+    for start in range(1, len(units), size):
+        ends = units[start:start + size] == edge
+        at = np.flatnonzero(~ends)
+        texts_of = text + np.cumsum(ends)[at]
+        text += int(ends.sum())
+        at += start
+        if len(at):
+            yield *(units[at + k].astype(np.int64) for k in (-1, 0, 1)), texts_of
+
+
+def read_units(documents: DataFrame, units: Units) -> DataFrame:
+    """Texts as units: ``(row, doc_id, units, rare)`` with a new number for each row."""
+    broadcast = documents.sparkSession.sparkContext.broadcast(units)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for text in batch.column(0):
-                places = np.ravel_multi_index(broadcast.value.triples(broadcast.value.read(text.as_py())), shape)
-                np.add.at(seen, places, 1)
-        found = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(seen[found])], ["triple", "n"])
+            for first in range(0, batch.num_rows, 500):
+                part = batch.slice(first, 500)
+                found = [broadcast.value.read(text.as_py()) for text in part.column(1)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(range(row, row + len(found)), pa.int64()), part.column(0),
+                     pa.array([u.tobytes() for u, _ in found], pa.binary()), pa.array([r for _, r in found], pa.list_(pa.binary()))],
+                    ["row", "doc_id", "units", "rare"])
+                row += len(found)
 
-    rows = texts.select("text").mapInArrow(count, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(np.prod(shape))
-    counts[rows["triple"].to_numpy()] = rows["n"].to_numpy()
-    return counts.reshape(shape)
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", text_bytes().alias("text")).mapInArrow(
+        read, f"row long, doc_id {id_type}, units binary, rare array<binary>")
+
+
+def train(texts: DataFrame, counts: np.ndarray) -> Network:
+    """Train a network on all texts, given as units."""
+    network, context = Network(counts), texts.sparkSession.sparkContext
+    repeats = -(-LEAST_WORDS // int(counts.sum()))
+    for turn in range(ROUNDS):
+        broadcast = context.broadcast(network)
+
+        def learn(batches: Iterator[pa.RecordBatch], broadcast=broadcast) -> Iterator[pa.RecordBatch]:
+            start = broadcast.value
+            own = copy.copy(start)
+            own.weights = start.weights.copy()
+            squares = np.full(own.weights.shape[1], 1e-6, np.float32)
+            for batch in batches:
+                for _ in range(repeats):
+                    for left, unit, right, _ in contexts(batch.column(0).to_pylist(), own.edge, STEP_WORDS):
+                        own.learn(left, unit, right, squares)
+            change = own.weights - start.weights
+            moved = change.any(0, keepdims=True)
+            yield pa.RecordBatch.from_arrays([pa.array([np.concatenate([change, moved]).tobytes()], pa.binary())], ["change"])
+
+        # One copy for each core, so what they send does not grow with the corpus.
+        part = texts.filter(F.col("row") % ROUNDS == turn).select("units").coalesce(context.defaultParallelism)
+        changes = part.mapInArrow(learn, "change binary").rdd.map(lambda r: np.frombuffer(r["change"], np.float32).astype(float))
+        total = changes.treeReduce(np.add).reshape(VALUES + 1, -1)
+        network = copy.copy(network)
+        network.weights = (network.weights + total[:-1] / np.maximum(total[-1], 1)).astype(np.float32)
+    return network
 
 
 def with_rare_words(scores: DataFrame, rare: DataFrame, counts: DataFrame) -> DataFrame:
@@ -180,28 +258,30 @@ def score_documents(documents: DataFrame) -> DataFrame:
     their sum is 0.  NULL texts count as empty.  Each repeated row gets a row
     and counts in training.  Other columns are ignored.
     """
-    texts = documents.select(text_bytes().alias("text"))
-    counts = staged(word_counts(texts), "pseudo-likelihood")
-    model = choose_vocabulary(counts)
-    model.log_chance = train(triple_counts(texts, model))
-    broadcast = documents.sparkSession.sparkContext.broadcast(model)
+    counts = staged(word_counts(documents.select(text_bytes().alias("text"))), "pseudo-likelihood")
+    units = choose_units(counts)
+    texts = staged(read_units(documents, units), "pseudo-likelihood")
+    network = train(texts, units.counts) if len(units.counts) else None
+    # Words that share a unit are likely in it by their count, which is joined later, over that of the unit.
+    shares = np.zeros(len(units.counts))
+    used = units.shared[units.shared < len(shares)]
+    shares[used] = -np.log(units.counts[used])
+    broadcast = documents.sparkSession.sparkContext.broadcast((network, shares))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, row = broadcast.value.numbers, TaskContext.get().partitionId() << 40
+        network, shares = broadcast.value
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            scored = [broadcast.value.log_likelihood(t) for t in texts]
-            rare = [[w for w in words_of(t) if w not in known] for t in texts]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(row, row + len(texts)), pa.int64()), batch.column(0), pa.array([n for n, _ in scored], pa.int64()),
-                 pa.array([s for _, s in scored], pa.float64()), pa.array(rare, pa.list_(pa.binary()))],
-                ["row", "doc_id", "n_words", "log_likelihood", "rare"])
-            row += len(texts)
+            n, sums = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
+            for left, unit, right, text in contexts(batch.column(2).to_pylist(), len(shares), STEP_WORDS):
+                n += np.bincount(text, minlength=len(n))
+                sums += np.bincount(text, network.log_chances(left, unit, right) + shares[unit], len(n))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(n), pa.array(sums)],
+                                             ["row", "doc_id", "n_words", "log_likelihood"])
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    scores = staged(documents.select("doc_id", text_bytes().alias("text")).mapInArrow(
-        score, f"row long, doc_id {id_type}, n_words long, log_likelihood double, rare array<binary>"), "pseudo-likelihood")
-    return (with_rare_words(scores, scores, counts)
+    scores = texts.select("row", "doc_id", "units").mapInArrow(
+        score, f"row long, doc_id {id_type}, n_words long, log_likelihood double")
+    return (with_rare_words(scores, texts, counts)
             .withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_words")))
 
 
