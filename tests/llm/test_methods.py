@@ -195,3 +195,10 @@ def test_chances_of_all_words_add_up_to_one():
     own = np.arange(6)
     chances = network.log_chances(np.full(6, 2), own, np.full(6, network.edge))
     assert np.exp(chances).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_digest_of_decoded_text_comes_from_the_stream(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "DECODE_BYTES", 8)
+    coder = byte_bpe.ByteBpe({bytes([b]): b for b in range(256)})
+    text = "naïve 日本語 🙂 text"
+    assert byte_bpe.decoded_digest(coder, coder.encode(text)) == hashlib.sha256(text.encode()).hexdigest()

@@ -40,6 +40,8 @@ MAX_STATES = 150_000
 MAX_PIECES = 150_000
 # Bytes of a long piece after which finished tokens are emitted.
 EMIT_EVERY = 4096
+# Bytes of packed ids that are decoded at a time.
+DECODE_BYTES = 4096
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -245,6 +247,14 @@ class ByteBpe:
             yield rest.decode("utf-8", "replace")
 
 
+def decoded_digest(coder: ByteBpe, packed: bytes) -> str:
+    """SHA-256 of the text of packed ids, decoded in chunks."""
+    digest = hashlib.sha256()
+    for text in coder.decode_stream(packed[k:k + DECODE_BYTES] for k in range(0, len(packed), DECODE_BYTES)):
+        digest.update(text.encode())
+    return digest.hexdigest()
+
+
 def unfinished_bytes(data: bytes) -> int:
     """How many bytes at the end begin a UTF-8 character that is not complete.
 
@@ -283,7 +293,7 @@ def encode_documents(documents: DataFrame, rank_file: str | None = None, with_id
                 packed = [coder.encode(text.as_py().decode("utf-8", "replace")) for text in rows.column(1)]
                 columns = [rows.column(0), pa.array([len(p) // 4 for p in packed], pa.int64()),
                            pa.array([hashlib.sha256(p).hexdigest() for p in packed]),
-                           pa.array([hashlib.sha256(coder.decode(p)).hexdigest() for p in packed])]
+                           pa.array([decoded_digest(coder, p) for p in packed])]
                 if with_ids:
                     columns.append(pa.array(packed, pa.binary()))
                 yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in schema.split(", ")])
