@@ -202,3 +202,18 @@ def test_digest_of_decoded_text_comes_from_the_stream(monkeypatch):
     coder = byte_bpe.ByteBpe({bytes([b]): b for b in range(256)})
     text = "naïve 日本語 🙂 text"
     assert byte_bpe.decoded_digest(coder, coder.encode(text)) == hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_items_score_the_same_in_parts_as_in_one_index(spark, monkeypatch):
+    rng = random.Random(8)
+    words = [f"word{k}" for k in range(60)]
+    items = [(k, " ".join(rng.choices(words, k=rng.randrange(6, 20))), " ".join(rng.choices(words, k=8))) for k in range(12)]
+    texts = [f"{question} {' '.join(answer.split()[:6])} other end" for _, question, answer in items]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, question string, answer string")
+    found = []
+    for size in (1000, 3):
+        monkeypatch.setattr(decontamination, "ITEMS_PER_INDEX", size)
+        rows = decontamination.leaked_items(documents, benchmark).collect()
+        found.append({(r["doc_id"], r["item_id"]): r["score"] for r in rows})
+    assert len(found[0]) >= 12 and found[1] == pytest.approx(found[0])

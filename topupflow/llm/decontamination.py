@@ -14,13 +14,14 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topupflow.llm.common import read_table, text_bytes
+from topupflow.llm.common import read_table, staged, text_bytes
 
 MIN_SCORE = 0.5
 MIN_OVERLAP = 0.5
@@ -43,18 +44,34 @@ def _sequences(words: list[bytes]) -> set[tuple]:
     return set(zip(*(words[k:] for k in range(size)))) if size else set()
 
 
+@dataclass
+class ItemStatistics:
+    """Of all items with words: how many, their mean and greatest length, and how many have each word."""
+
+    count: int
+    mean_size: float
+    longest: int
+    frequency: dict[bytes, int]
+
+
 class ItemIndex:
-    """BM25 index of test items, given as ``(item id, question, answer)``."""
+    """BM25 index of test items, given as ``(item id, question, answer)``.
 
-    def __init__(self, items: list[tuple]):
+    If they are a part of all items, ``statistics`` describes all, so that an
+    item scores the same in any part.
+    """
+
+    def __init__(self, items: list[tuple], statistics: ItemStatistics | None = None):
         parts = [(i, words_of(question or ""), words_of(answer or "")) for i, question, answer in items]
         parts = [p for p in parts if p[1] or p[2]]
         self.ids = [i for i, _, _ in parts]
         self.parts = [[_sequences(q), _sequences(a)] for _, q, a in parts]
         texts = [Counter(q + a) for _, q, a in parts]
         sizes = np.array([sum(t.values()) for t in texts], float)
-        self.longest = int(sizes.max(initial=1))
-        frequency = Counter(word for t in texts for word in t)
+        if statistics is None:
+            statistics = ItemStatistics(len(texts), sizes.mean() if len(texts) else 1.0, int(sizes.max(initial=1)),
+                                        Counter(word for t in texts for word in t))
+        self.longest, frequency = statistics.longest, statistics.frequency
         self.terms = {word: k for k, word in enumerate(sorted(frequency))}
         # Postings of each block: for a term, the scores of the items that have it.
         self.blocks: list[dict[int, list[tuple[int, float]]]] = [{} for _ in range(-(-len(parts) // BLOCK_ITEMS))]
@@ -62,8 +79,8 @@ class ItemIndex:
         for item, text in enumerate(texts):
             score = {}
             for word, count in text.items():
-                rarity = np.log(1 + (len(texts) - frequency[word] + 0.5) / (frequency[word] + 0.5))
-                damped = count + K1 * (1 - B + B * sizes[item] / sizes.mean())
+                rarity = np.log(1 + (statistics.count - frequency[word] + 0.5) / (frequency[word] + 0.5))
+                damped = count + K1 * (1 - B + B * sizes[item] / statistics.mean_size)
                 score[self.terms[word]] = rarity * count * (K1 + 1) / damped
             own = sum(score.values())
             block = item // BLOCK_ITEMS
@@ -120,13 +137,33 @@ def split_items(benchmark: DataFrame) -> DataFrame:
         F.array_join(F.slice(words, half + 1, F.size(words)), " ").alias("answer"))
 
 
+def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Part, length and different words of each item that has words."""
+    for batch in batches:
+        rows = [(r["part"], words_of(r["question"] or "") + words_of(r["answer"] or "")) for r in batch.to_pylist()]
+        rows = [(part, len(words), sorted(set(words))) for part, words in rows if words]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()),
+             pa.array([r[2] for r in rows], pa.list_(pa.binary()))], ["part", "size", "words"])
+
+
 def _indexes(items: DataFrame) -> Iterator:
     """Broadcast indexes that together hold all items."""
     parts = -(-items.count() // ITEMS_PER_INDEX)
+    items = items.select("item_id", "question", "answer").distinct().withColumn(
+        "part", F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(parts)))
+    if parts > 1:
+        sizes = staged(items.mapInArrow(_item_words, "part long, size long, words array<binary>"), "decontamination")
+        count, mean_size, longest = sizes.agg(F.count("*"), F.avg("size"), F.max("size")).first()
+        words = sizes.select("part", F.explode("words").alias("word"))
+        frequency = staged(words.groupBy("word").count(), "decontamination")
     for part in range(parts):
-        own = items.filter(F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(parts)) == part)
-        rows = own.select("item_id", "question", "answer").distinct().orderBy("item_id", "question", "answer").collect()
-        yield items.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in rows]))
+        rows = items.filter(F.col("part") == part).drop("part").orderBy("item_id", "question", "answer").collect()
+        statistics = None
+        if parts > 1:
+            own = frequency.join(words.filter(F.col("part") == part), "word", "left_semi").collect()
+            statistics = ItemStatistics(count, mean_size or 1.0, longest or 1, {bytes(r["word"]): r["count"] for r in own})
+        yield items.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in rows], statistics))
 
 
 def leaked_items(documents: DataFrame, items: DataFrame) -> DataFrame:
