@@ -217,3 +217,13 @@ def test_items_score_the_same_in_parts_as_in_one_index(spark, monkeypatch):
         rows = decontamination.leaked_items(documents, benchmark).collect()
         found.append({(r["doc_id"], r["item_id"]): r["score"] for r in rows})
     assert len(found[0]) >= 12 and found[1] == pytest.approx(found[0])
+
+
+def test_returned_paths_hold_the_records(spark):
+    documents = spark.createDataFrame([(k, f"line {k}\n" * (k % 50)) for k in range(200)], "doc_id long, text string")
+    rows = training_order.with_shard_files(training_order.in_training_order(documents, length=16, per_shard=50)).collect()
+    assert len({r["path"] for r in rows}) == len({r["shard"] for r in rows}) > 1
+    for row in rows:
+        with open(row["path"].removeprefix("file:"), "rb") as shard:
+            shard.seek(row["byte_offset"])
+            assert shard.read(32) == bytes(row["tokens"])

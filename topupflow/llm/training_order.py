@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from topupflow.llm.byte_bpe import PIECES, default_rank_file
 from topupflow.llm.common import read_table, staged, text_bytes
+from topupflow.sources import new_run_dir
 
 SEQUENCE_TOKENS = 2048
 SEQUENCES_PER_SHARD = 8192
@@ -148,6 +149,15 @@ def write_shards(ordered: DataFrame, path: str) -> None:
     records.write.partitionBy("shard").text(path)
 
 
+def with_shard_files(ordered: DataFrame) -> DataFrame:
+    """Write the shards to a new folder in shared storage and add each record's file as ``path``."""
+    folder = new_run_dir(ordered.sparkSession, "training-shards")
+    write_shards(ordered, folder)
+    files = ordered.sparkSession.read.format("binaryFile").load(folder).select(
+        "path", F.regexp_extract("path", r"/shard=(\d+)/[^/]*$", 1).cast("int").alias("shard"))
+    return ordered.join(F.broadcast(files), "shard").select(*ordered.columns, "path")
+
+
 def training_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The token sequences of all documents in training order."""
-    return in_training_order(read_table(spark, base_dir, "documents"))
+    """The token sequences of all documents in training order, written to shards."""
+    return with_shard_files(in_training_order(read_table(spark, base_dir, "documents")))
