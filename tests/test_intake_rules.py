@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from topupflow.operators.intake import classify_intake, stage_rows
-from topupflow.operators.keys import number_consecutively, split_into_ranges
+from topupflow.operators.keys import in_sorted_ranges, number_consecutively
 from topupflow.sources.schemas import REQUESTS, STAGING
 
 T0 = datetime(2025, 11, 1, 8, 0, 0)
@@ -90,12 +90,11 @@ def test_ids_consecutive_in_arrival_order(classified):
     assert [i for _, i in by_seq] == list(range(1001, 1001 + len(by_seq)))
 
 
-def test_numbering_across_buckets_matches_a_plain_rank(spark):
-    # sparse, unordered arrival numbers spread over many small buckets
+def test_numbering_across_ranges_matches_a_plain_rank(spark):
+    # sparse, unordered arrival numbers spread over many small ranges
     seqs = [7, 3, 1000, 55, 56, 999_999, 12, 400, 401, 402, 5_000_000, 9]
     df = spark.createDataFrame([(s,) for s in seqs], "arrival_seq long").repartition(5)
-    got = {r.arrival_seq: r.id_record
-           for r in number_consecutively(df, "arrival_seq", 10, rows_per_bucket=2).collect()}
+    got = {r.arrival_seq: r.id_record for r in number_consecutively(df, "arrival_seq", 10, ranges=6).collect()}
     assert got == {s: 10 + i + 1 for i, s in enumerate(sorted(seqs))}
 
 
@@ -104,12 +103,16 @@ def test_ranges_stay_even_when_arrival_numbers_cluster(spark):
     # put nearly every row into the first one
     seqs = list(range(1, 1201)) + [10**15 + i for i in range(300)]
     df = spark.createDataFrame([(s,) for s in seqs], "arrival_seq long").repartition(6)
-    sizes = [r["count"] for r in split_into_ranges(df, "arrival_seq", len(seqs), 100)
-             .groupBy("_bucket").count().collect()]
+    numbered = number_consecutively(df, "arrival_seq", 0, ranges=15)
+    assert {r.arrival_seq: r.id_record for r in numbered.collect()} == {s: i + 1 for i, s in enumerate(sorted(seqs))}
+    sizes = [r["count"] for r in in_sorted_ranges(df, "arrival_seq", 15).groupBy("_range").count().collect()]
     assert sum(sizes) == len(seqs) and max(sizes) <= 200
-    got = {r.arrival_seq: r.id_record
-           for r in number_consecutively(df, "arrival_seq", 0, rows_per_bucket=100).collect()}
-    assert got == {s: i + 1 for i, s in enumerate(sorted(seqs))}
+
+
+def test_readers_of_the_numbers_do_not_sort_again(spark):
+    df = spark.range(1000).select(F.col("id").alias("arrival_seq"))
+    plan = number_consecutively(df, "arrival_seq", 0).select("id_record")._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" not in plan and plan.count("Sort [arrival_seq") == 0
 
 
 def test_rows_without_arrival_number_keep_a_null_id(spark):

@@ -10,11 +10,13 @@ request does not use up its id.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topupflow.functions import join_to_keys
-from topupflow.operators.keys import key_counts
+from topupflow.functions import join_to_keys, written
+from topupflow.operators.keys import counts_of_keys
 from topupflow.operators.validation import validate_requests
 from topupflow.sources.schemas import STAGING
 
@@ -26,23 +28,31 @@ INTAKE_USER = "SOA"
 
 
 def classify_intake(requests: DataFrame, staging: DataFrame) -> DataFrame:
+    """:func:`classify_against` the rows of ``staging``."""
+    return classify_against(requests, lambda ids: counts_of_keys(staging.select("transaction_id"), ids,
+                                                                 "transaction_id", "staged_count"))
+
+
+def classify_against(requests: DataFrame, staged_counts: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """One row per request with its final ``reason`` and ``accepted`` flag.
 
+    ``staged_counts`` is given a table with a row for each ``transaction_id``
+    asked for, and returns the ``staged_count`` of those that are staged.
+
     Requests that fail a field check are answered at once.  Every valid
     request carries a non-NULL id, and all requests of one id share its
     staging count, so one aggregation per id gives both that count and the
     id's first valid arrival, and a single join back answers every valid
     request: staged twice or more is ``duplicate_ambiguous``, once is
     ``duplicate``, and otherwise only the first arrival is accepted.  Only
-    valid requests take part in the shuffle keyed on the id, and hot ids
-    are joined map-side.
+    valid requests take part in the shuffle keyed on the id, and Spark can
+    split a hot id when the answers are joined back.
     """
     checked = validate_requests(requests)
     failed = checked.filter(F.col("reason").isNotNull()).withColumn("accepted", F.lit(False))
     valid = checked.filter(F.col("reason").isNull())
-    per_id = (valid.groupBy("transaction_id").agg(F.min("arrival_seq").alias("first_arrival"))
-              .join(key_counts(staging.select("transaction_id"), "transaction_id",
-                               "staged_count"), "transaction_id", "left"))
+    per_id = written(valid.groupBy("transaction_id").agg(F.min("arrival_seq").alias("first_arrival")), "per_id")
+    per_id = per_id.join(staged_counts(per_id.select("transaction_id")), "transaction_id", "left")
     staged = F.coalesce(F.col("staged_count"), F.lit(0))
     reason = (F.when(staged >= 2, F.lit("duplicate_ambiguous"))
               .when(staged == 1, F.lit("duplicate"))

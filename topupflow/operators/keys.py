@@ -5,26 +5,22 @@ Set-based, that becomes: count what the target already holds per key, let the
 first qualifying row of each new key win, and number the winners in arrival
 order.  Hot keys are expected (one key may hold a large share of the rows):
 per-key work is always a partial/final aggregation, and joins back to the
-rows either include a unique column in the key or send the rows of hot keys
-to a broadcast join of just those keys.  Rows with a NULL key are kept out of keyed shuffles.
+rows either include a unique column in the key or read a written table of
+keys, which lets Spark split a hot one.  Rows with a NULL key are kept out of
+keyed shuffles.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topupflow.functions.sizing import join_to_keys
+from topupflow.functions.sizing import join_to_keys, written
 
-# Target size of one numbering range.  The range table holds at most
-# MAX_BUCKETS rows, which bounds its broadcast and the list of range bounds
-# the driver keeps; past MAX_BUCKETS * ROWS_PER_BUCKET rows the ranges grow.
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 100_000
-# Rank error allowed for each range bound, as a share of one range.
-QUANTILE_ERROR_SHARE = 0.25
-MIN_QUANTILE_ERROR = 1e-6
+# Bits below the partition number in Spark's monotonically increasing ids.
+PLACE_BITS = 33
+# Up to so many keys are broadcast to the table they are looked up in.
+FEW_KEYS = 200_000
 
 
 def key_counts(df: DataFrame, key: str, out: str) -> DataFrame:
@@ -33,13 +29,26 @@ def key_counts(df: DataFrame, key: str, out: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias(out)))
 
 
+def counts_of_keys(table: DataFrame, wanted: DataFrame, key: str, out: str) -> DataFrame:
+    """``key, out``: rows of ``table`` per key, for at least the keys in ``wanted``.
+
+    ``wanted`` has one row per key and should be a written table.  If it is
+    small, it is broadcast, and only rows that have one of its keys are
+    shuffled, however large ``table`` is.
+    """
+    if wanted.count() <= FEW_KEYS:
+        table = table.join(F.broadcast(wanted.select(key)), key, "left_semi")
+    return key_counts(table, key, out)
+
+
 def reject_replays(valid: DataFrame, staging: DataFrame, key: str = "transaction_id") -> DataFrame:
     """Adds ``staged_count`` and ``replay_status`` (new / duplicate / duplicate_ambiguous).
 
     Only the target as given counts, not other rows of the same batch.  Ids
     compare exactly.
     """
-    counts = key_counts(staging.select(key), key, "staged_count")
+    wanted = written(valid.filter(F.col(key).isNotNull()).select(key).distinct(), "wanted_keys")
+    counts = counts_of_keys(staging.select(key), wanted, key, "staged_count")
     joined = join_to_keys(valid, counts, key, "left") \
         .withColumn("staged_count", F.coalesce("staged_count", F.lit(0)).cast("bigint"))
     status = (F.when(F.col("staged_count") >= 2, F.lit("duplicate_ambiguous"))
@@ -64,50 +73,38 @@ def first_valid_wins(df: DataFrame, key: str, order: str, valid: str | None = No
             .withColumn(out, F.coalesce(out, F.lit(False))))
 
 
-def split_into_ranges(df: DataFrame, order: str, rows: int, rows_per_bucket: int,
-                      out: str = "_bucket") -> DataFrame:
-    """Adds ``out``, a range number that never decreases as ``order`` grows.
+def in_sorted_ranges(df: DataFrame, order: str, ranges: int | None = None) -> DataFrame:
+    """``df`` written in ranges of ``order``, each sorted.
 
-    Range bounds are approximate quantiles of ``order``, so each range holds
-    about ``rows_per_bucket`` of the ``rows`` rows however the values cluster
-    or leave gaps.  The quantile error only makes ranges uneven; it never
-    breaks their order.
+    Adds ``_range`` and ``_place``, a row's place in its range from 0.  The
+    bounds come from a sample, so ranges are about even however the values
+    cluster or leave gaps.
     """
-    buckets = min(MAX_BUCKETS, max(1, -(-rows // rows_per_bucket)))
-    if buckets == 1:
-        return df.withColumn(out, F.lit(0.0))
-    probabilities = [i / buckets for i in range(1, buckets)]
-    error = max(MIN_QUANTILE_ERROR, QUANTILE_ERROR_SHARE / buckets)
-    bounds = sorted({float(b) for b in df.approxQuantile(order, probabilities, error)})
-    splits = [float("-inf"), *bounds, float("inf")]
-    return Bucketizer(splits=splits, inputCol=order, outputCol=out).transform(df)
+    dealt = df.repartitionByRange(*([ranges] if ranges else []), order).sortWithinPartitions(order)
+    # Spark's increasing ids hold the partition above the place of a row in it.
+    rows = written(dealt.withColumn("_place", F.monotonically_increasing_id()), "sorted_ranges")
+    return rows.withColumns({"_range": F.shiftright("_place", PLACE_BITS),
+                             "_place": F.col("_place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))})
 
 
 def number_consecutively(df: DataFrame, order: str, start: int, out: str = "id_record",
-                         rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                         ranges: int | None = None) -> DataFrame:
     """Adds ``out = start + rank by order`` (1-based), consecutive and partition-independent.
 
-    Rows are cut into ranges of ``order`` holding about ``rows_per_bucket``
-    rows each (see :func:`split_into_ranges`); each range is ranked within
-    itself, and a running sum over the small table of range counts supplies
-    its offset.  The ranks are exact whatever the range sizes, and no step
-    ranks all rows in one task.  ``order`` must be unique; rows where it is
-    NULL get a NULL ``out``.
+    The rows are dealt into ranges of ``order``, sorted and written, once.  A
+    row's rank is its place in its range after all rows of the ranges before,
+    and only the row count of each range is needed for that.  So whoever reads
+    the result neither shuffles nor sorts.  ``order`` must be unique; rows
+    where it is NULL get a NULL ``out``.  ``ranges`` defaults to Spark's choice.
     """
     unordered = df.filter(F.col(order).isNull()).withColumn(out, F.lit(None).cast("bigint"))
-    ordered = df.filter(F.col(order).isNotNull())
-    n = ordered.count()
-    if not n:
-        return unordered
-    bucketed = split_into_ranges(ordered, order, n, rows_per_bucket)
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
-               .select("_bucket", F.coalesce(F.sum("_rows").over(before), F.lit(0))
-                       .alias("_offset")))
-    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(order))
-    numbered = (bucketed.join(F.broadcast(offsets), "_bucket")
-                .withColumn(out, (F.lit(start) + F.col("_offset") + rank).cast("bigint"))
-                .drop("_bucket", "_offset"))
+    placed = in_sorted_ranges(df.filter(F.col(order).isNotNull()), order, ranges)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+               .select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")))
+    numbered = (placed.join(F.broadcast(offsets), "_range")
+                .withColumn(out, (F.lit(start + 1) + F.col("_offset") + F.col("_place")).cast("bigint"))
+                .drop("_range", "_offset", "_place"))
     return numbered.unionByName(unordered)
 
 

@@ -11,13 +11,15 @@ accepted and never enter the keyed shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topupflow.context import PROMOTE_PROCEDURE, RunContext
-from topupflow.functions import join_to_keys, key_text, ts_literal
+from topupflow.functions import join_to_keys, key_text, ts_literal, written
 from topupflow.operators.errors import LEDGER_TABLE, STAGING_TABLE, error_rows
-from topupflow.operators.keys import key_counts
+from topupflow.operators.keys import counts_of_keys
 from topupflow.operators.validation import LEDGER_CONSTRAINTS, quarantine_rows
 from topupflow.sources.schemas import LEDGER, STAGING
 
@@ -36,9 +38,10 @@ def select_pending(staging: DataFrame) -> DataFrame:
 
 def flag_ledger_duplicates(pending: DataFrame, ledger: DataFrame) -> DataFrame:
     """Adds ``ledger_rows`` (ledger rows with the same id, 0 for NULL) and ``in_ledger``."""
-    counts = key_counts(ledger.select("transaction_id"), "transaction_id", "ledger_rows")
-    keyed = join_to_keys(pending.filter(F.col("transaction_id").isNotNull()), counts,
-                         "transaction_id", "left")
+    keyed = pending.filter(F.col("transaction_id").isNotNull())
+    ids = written(keyed.select("transaction_id").distinct(), "pending_ids")
+    counts = counts_of_keys(ledger.select("transaction_id"), ids, "transaction_id", "ledger_rows")
+    keyed = join_to_keys(keyed, counts, "transaction_id", "left")
     unkeyed = pending.filter(F.col("transaction_id").isNull()) \
         .withColumn("ledger_rows", F.lit(None).cast("bigint"))
     out = keyed.unionByName(unkeyed)
@@ -48,19 +51,27 @@ def flag_ledger_duplicates(pending: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def decide_promotion(pending: DataFrame, ledger: DataFrame,
                      constraints=LEDGER_CONSTRAINTS) -> DataFrame:
+    """:func:`decide_against` the rows of ``ledger``."""
+    return decide_against(pending, lambda ids: counts_of_keys(ledger.select("transaction_id"), ids,
+                                                              "transaction_id", "ledger_rows"), constraints)
+
+
+def decide_against(pending: DataFrame, ledger_counts: Callable[[DataFrame], DataFrame],
+                   constraints=LEDGER_CONSTRAINTS) -> DataFrame:
     """Adds ``accepted``, ``violation``, ``outcome`` (inserted / E001 / E002) and ``new_status``.
 
     Per id, one aggregation finds ``w`` (map-side combined, so a hot id costs
     one row per partition before the shuffle), joined with the ledger's count
-    for the id; the result is joined back to the pending rows on the id,
-    where the rows of hot ids meet a broadcast of just their decisions.
+    for the id; the result is joined back to the pending rows on the id, where
+    Spark can split a hot one.  ``ledger_counts`` is given a table with a row
+    for each ``transaction_id`` asked for, and returns the ``ledger_rows`` of
+    those that the ledger holds.
     """
     checked = quarantine_rows(pending, constraints)
     keyed = checked.filter(F.col("transaction_id").isNotNull())
-    per_id = (keyed.groupBy("transaction_id")
-              .agg(F.min(F.when(F.col("accepted"), F.col("id_record"))).alias("winner"))
-              .join(key_counts(ledger.select("transaction_id"), "transaction_id", "ledger_rows"),
-                    "transaction_id", "left"))
+    per_id = written(keyed.groupBy("transaction_id")
+                     .agg(F.min(F.when(F.col("accepted"), F.col("id_record"))).alias("winner")), "per_id")
+    per_id = per_id.join(ledger_counts(per_id.select("transaction_id")), "transaction_id", "left")
     decided = join_to_keys(keyed, per_id, "transaction_id")
     keyed_outcome = (F.when(F.coalesce("ledger_rows", F.lit(0)) >= 1, F.lit("E001"))
                      .when(F.col("winner").isNull(), F.lit("E002"))

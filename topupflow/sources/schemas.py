@@ -93,6 +93,9 @@ WATERMARK = _struct(("last_id", L))
 # Intake outcomes per receipt day and reason (NULL reason: accepted).
 INTAKE_COUNTS = _struct(("received_day", DateType()), ("reason", S), ("requests", L))
 
+# Promotion outcomes of one micro-batch.
+OUTCOME_COUNTS = _struct(("outcome", S), ("rows", L))
+
 # A decided pending staging row: the staging columns plus the promotion decision.
 PROMOTION_OUTCOMES = StructType(STAGING.fields + _struct(
     ("violation", S), ("accepted", BooleanType()), ("outcome", S), ("new_status", S)).fields)
@@ -116,4 +119,4 @@ __all__ = ["TABLES", "AMOUNT", "TS", "DateType", "BooleanType"] + [
     n for n in ("REQUESTS", "STAGING", "LEDGER", "ARCHIVE", "ERRORS", "LOOKUPS", "ADDRESS_BOOK",
                 "INVOICE_LINES", "POSTED_INVOICES", "INVOICE_TYPES", "INVOICE_SOURCES",
                 "SEQUENCE_ASSIGNMENTS", "RESPONSES", "OUTBOX", "WATERMARK", "INTAKE_COUNTS",
-                "PROMOTION_OUTCOMES")]
+                "OUTCOME_COUNTS", "PROMOTION_OUTCOMES")]

@@ -3,21 +3,27 @@
 Structured Streaming may hand a micro-batch to ``foreachBatch`` again after a
 restart.  Each attempt at a batch writes its outputs under a fresh folder
 ``<root>/<output>/batch_id=<n>/attempt=<id>`` and, only when every output is
-written, appends one row to ``<root>/commits``.  A batch that already has a
-commit row is skipped, and readers see only committed attempts (the earliest
+written, adds one row to ``<root>/commits/batch_id=<n>``.  A batch that already
+has a commit row is skipped, and readers see only committed attempts (the earliest
 one if two ever commit), so a replay adds nothing twice and a half-written
 attempt is simply never read.  Nothing is overwritten or deleted.
+
+A commit also stores what the next batch starts from.  Spark numbers the
+batches of a stream without gaps, so a batch reads only the commit before its
+own.  The state before the first batch is stored as batch -1, and a restarted
+stream finds it there.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-COMMIT_SCHEMA = "batch_id long, attempt string, last_id long"
+COMMIT_SCHEMA = "batch_id long, attempt string, last_id long, known_ids string"
+START = -1
 
 
 class BatchOutputs:
@@ -28,21 +34,27 @@ class BatchOutputs:
         self.root = root.rstrip("/")
         self.commits_path = f"{self.root}/commits"
         # An empty append creates the folder, so reads work before any commit.
-        spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").parquet(self.commits_path)
+        spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").partitionBy("batch_id").parquet(self.commits_path)
 
-    def commits(self) -> DataFrame:
-        """One committed attempt per batch id, with the watermark it left."""
+    def _all_commits(self) -> DataFrame:
+        """One committed attempt per batch id, with the state it left; the start is batch -1."""
         rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
-        return rows.groupBy("batch_id").agg(F.min_by("attempt", "attempt").alias("attempt"),
-                                            F.min_by("last_id", "attempt").alias("last_id"))
+        return rows.groupBy("batch_id").agg(F.min(F.struct("attempt", "last_id", "known_ids")).alias("first")) \
+            .select("batch_id", "first.*")
+
+    def commits(self) -> DataFrame:
+        return self._all_commits().filter(F.col("batch_id") > START)
+
+    def commit_of(self, batch_id: int) -> Row | None:
+        """The commit of one batch; no other batch's is read."""
+        return self._all_commits().filter(F.col("batch_id") == batch_id).first()
 
     def is_committed(self, batch_id: int) -> bool:
-        return self.commits().filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+        return self.commit_of(batch_id) is not None
 
-    def last_id(self, default: int) -> int:
-        """Watermark left by the latest committed batch, or ``default``."""
-        row = self.commits().agg(F.max("last_id")).first()
-        return default if row[0] is None else max(default, int(row[0]))
+    def state_before(self, batch_id: int) -> Row:
+        """What the batch before ``batch_id`` left: ``last_id`` and ``known_ids``."""
+        return self.commit_of(batch_id - 1) or self.commit_of(START)
 
     @staticmethod
     def new_attempt() -> str:
@@ -51,14 +63,18 @@ class BatchOutputs:
     def path(self, output: str, batch_id: int, attempt: str) -> str:
         return f"{self.root}/{output}/batch_id={batch_id}/attempt={attempt}"
 
-    def commit(self, batch_id: int, attempt: str, last_id: int) -> None:
-        self.spark.createDataFrame([(batch_id, attempt, last_id)], COMMIT_SCHEMA) \
-            .write.mode("append").parquet(self.commits_path)
+    def commit(self, batch_id: int, attempt: str, last_id: int, known_ids: str) -> None:
+        self.spark.createDataFrame([(batch_id, attempt, last_id, known_ids)], COMMIT_SCHEMA).coalesce(1) \
+            .write.mode("append").partitionBy("batch_id").parquet(self.commits_path)
 
-    def read(self, output: str, schema: StructType) -> DataFrame:
+    def read(self, output: str, schema: StructType, with_batch: bool = False) -> DataFrame:
         """Every committed batch's rows of ``output``, each batch once."""
-        commits = self.commits()
-        if commits.limit(1).count() == 0:
-            return self.spark.createDataFrame([], schema)
-        paths = [self.path(output, r.batch_id, r.attempt) for r in commits.collect()]
-        return self.spark.read.schema(schema).parquet(*paths)
+        columns = [f.name for f in schema]
+        place = StructType.fromDDL("batch_id long, attempt string")
+        whole = StructType([*schema, *place])
+        if self.commits().limit(1).count():
+            rows = self.spark.read.schema(whole).parquet(f"{self.root}/{output}")
+        else:
+            rows = self.spark.createDataFrame([], whole)
+        kept = rows.join(self.commits().select("batch_id", "attempt"), ["batch_id", "attempt"], "left_semi")
+        return kept.select(*(["batch_id"] if with_batch else []), *columns)

@@ -1,8 +1,9 @@
 """Streaming intake: the batch intake rules applied micro-batch by micro-batch.
 
-The staging table is the state.  Each micro-batch is classified against the
-original staging plus every row staged by earlier committed micro-batches,
-and numbered from the watermark the previous batch left, so a request whose
+The ids in staging are the state, those of the original table and of every
+row staged by earlier committed micro-batches.  They are indexed, so a small
+micro-batch reads few of them, however long the stream has run.  It is numbered
+from the watermark the previous batch left, so a request whose
 id was accepted in an earlier batch is a duplicate and ids keep increasing
 with ``arrival_seq``.  With micro-batches in arrival order, the union of all
 batches' outputs equals one batch intake over the whole input.  Late refill
@@ -16,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from topupflow.operators.intake import classify_intake
+from topupflow.operators.intake import classify_against
 from topupflow.plans.intake import IntakeOutputs, current_watermark, intake_step
-from topupflow.sources import Tables
+from topupflow.sources import Tables, scan_table
 from topupflow.sources.schemas import INTAKE_COUNTS, REQUESTS, RESPONSES, STAGING
-from topupflow.streaming.batches import BatchOutputs
+from topupflow.streaming.batches import START, BatchOutputs
+from topupflow.streaming.known_ids import KnownIds
 
 
 class IntakeStream:
@@ -29,7 +31,11 @@ class IntakeStream:
     def __init__(self, base: Tables, out_root: str):
         self.base = base
         self.outputs = BatchOutputs(base.spark, out_root)
-        self.start_id = current_watermark(base)
+        if not self.outputs.is_committed(START):
+            staged, attempt = base.df("topup_staging"), self.outputs.new_attempt()
+            known = KnownIds(base.spark, "transaction_id").with_rows(
+                staged, staged.count(), self.outputs.path("known_ids", START, attempt))
+            self.outputs.commit(START, attempt, current_watermark(base), known.to_json())
 
     def staging(self) -> DataFrame:
         """Staging as left by every committed micro-batch so far."""
@@ -42,8 +48,13 @@ class IntakeStream:
         path = lambda name: self.outputs.path(name, batch_id, attempt)
         out = IntakeOutputs(path("classified_requests"), path("topup_staging"),
                             path("responses"), path("intake_counts"))
-        new_mark = intake_step(classify_intake(batch, self.staging()), self.outputs.last_id(self.start_id), out)
-        self.outputs.commit(batch_id, attempt, new_mark)
+        before = self.outputs.state_before(batch_id)
+        known = KnownIds.from_json(self.base.spark, "transaction_id", before.known_ids)
+        classified = classify_against(batch, lambda ids: known.counts(ids, "staged_count"))
+        new_mark = intake_step(classified, before.last_id, out)
+        staged = scan_table(self.base.spark, out.staged, STAGING)
+        known = known.with_rows(staged, new_mark - before.last_id, path("known_ids"))
+        self.outputs.commit(batch_id, attempt, new_mark, known.to_json())
 
     def responses(self) -> DataFrame:
         return self.outputs.read("responses", RESPONSES)

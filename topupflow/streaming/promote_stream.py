@@ -1,7 +1,8 @@
 """Streaming promotion: staged rows promoted as they reach staging.
 
 Each micro-batch of staging rows is decided against the original ledger plus
-every row inserted by earlier committed micro-batches.  With micro-batches in
+every row inserted by earlier committed micro-batches.  Their ids are indexed,
+so a small micro-batch reads few of them.  With micro-batches in
 ``id_record`` order this equals one batch promotion: an id's winner is its
 lowest acceptable row, whichever batch holds it, and every later row of that
 id finds the id in the ledger.  Errors are cleared once for the program and
@@ -17,12 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 from topupflow.context import PROMOTE_PROCEDURE, RunContext
 from topupflow.operators import promotion as ops
 from topupflow.operators.errors import reset_errors
-from topupflow.sources import Tables, write_table
-from topupflow.sources.schemas import ERRORS, LEDGER, STAGING
+from topupflow.sources import Tables, scan_table, write_table
+from topupflow.sources.schemas import ERRORS, LEDGER, OUTCOME_COUNTS, STAGING
 from topupflow.sources.schemas import PROMOTION_OUTCOMES as OUTCOMES_SCHEMA
-from topupflow.streaming.batches import BatchOutputs
-
-BATCH_COUNTS = "batch_id long, outcome string, rows long"
+from topupflow.streaming.batches import START, BatchOutputs
+from topupflow.streaming.known_ids import KnownIds
 
 
 class PromoteStream:
@@ -32,6 +32,11 @@ class PromoteStream:
         self.base = base
         self.ctx = ctx
         self.outputs = BatchOutputs(base.spark, out_root)
+        if not self.outputs.is_committed(START):
+            ledger, attempt = base.df("topup_ledger"), self.outputs.new_attempt()
+            known = KnownIds(base.spark, "transaction_id").with_rows(
+                ledger, ledger.count(), self.outputs.path("known_ids", START, attempt))
+            self.outputs.commit(START, attempt, 0, known.to_json())
 
     def ledger(self) -> DataFrame:
         return self.base.df("topup_ledger").unionByName(self.appended())
@@ -42,16 +47,18 @@ class PromoteStream:
         spark = batch.sparkSession
         attempt = self.outputs.new_attempt()
         path = lambda name: self.outputs.path(name, batch_id, attempt)
-        write_table(ops.decide_promotion(ops.select_pending(batch), self.ledger()),
+        known = KnownIds.from_json(self.base.spark, "transaction_id", self.outputs.state_before(batch_id).known_ids)
+        write_table(ops.decide_against(ops.select_pending(batch), lambda ids: known.counts(ids, "ledger_rows")),
                     path("promotion_outcomes"))
         decided = spark.read.schema(OUTCOMES_SCHEMA).parquet(path("promotion_outcomes"))
         write_table(ops.ledger_rows(decided.filter(F.col("outcome") == "inserted"), self.ctx),
                     path("topup_ledger_appended"))
         write_table(ops.promotion_errors(decided, self.ctx), path("error_rows"))
         write_table(decided.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
-                    .select(F.lit(batch_id).cast("bigint").alias("batch_id"), "outcome", "rows"),
-                    path("outcome_counts"))
-        self.outputs.commit(batch_id, attempt, 0)
+                    .select("outcome", "rows"), path("outcome_counts"))
+        inserted = scan_table(spark, path("topup_ledger_appended"), LEDGER)
+        known = known.with_rows(inserted, inserted.count(), path("known_ids"))
+        self.outputs.commit(batch_id, attempt, 0, known.to_json())
 
     def outcomes(self) -> DataFrame:
         return self.outputs.read("promotion_outcomes", OUTCOMES_SCHEMA)
@@ -63,7 +70,7 @@ class PromoteStream:
         the running totals are a window over that small table, never over
         the decided rows.
         """
-        per_batch = self.outputs.read("outcome_counts", BATCH_COUNTS)
+        per_batch = self.outputs.read("outcome_counts", OUTCOME_COUNTS, with_batch=True)
         so_far = (Window.partitionBy("outcome").orderBy("batch_id")
                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         return per_batch.withColumn("running_rows",
