@@ -12,8 +12,8 @@ Plan shape: the assignment, type and source tables are dimensions and are
 broadcast behind a size check; the sequence-level maxima are partial/final
 aggregations; the per-document decision is one aggregation on
 ``trx_number``; and the rewrite is one join of the lines to one row per
-document, with the lines of very large documents joined to a broadcast of
-just their decisions.  Lines with a NULL document number never enter a shuffle keyed on
+document, written first so that Spark can split the lines of a very large
+document.  Lines with a NULL document number never enter a shuffle keyed on
 it, so they cannot pile into one task.
 """
 
@@ -201,8 +201,9 @@ def document_date_decisions(classified: DataFrame) -> DataFrame:
 
 def lines_of_source_documents(lines: DataFrame, source: str) -> DataFrame:
     """``line_id, trx_number`` of every line whose number occurs on a source line."""
-    numbers = (source_lines(lines, source).filter(F.col("trx_number").isNotNull())
-               .select("trx_number").distinct())
+    # Written first, so that Spark can split a document that holds very many lines.
+    numbers = written(source_lines(lines, source).filter(F.col("trx_number").isNotNull())
+                      .select("trx_number").distinct(), "source_documents")
     return (lines.filter(F.col("trx_number").isNotNull())
             .join(numbers, "trx_number", "left_semi")
             .select("line_id", "trx_number"))

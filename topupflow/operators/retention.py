@@ -5,8 +5,9 @@ old promoted staging row may go only when the ledger holds its id_record;
 otherwise it stays and is reported (E004).  Old ledger rows settled by any of
 four success marks move to the archive with audit columns, unless the archive
 already holds the id, in which case they stay and are reported (E003), so a
-row is never lost.  Every join here is on ``id_record``, which is unique in
-each table, so none of them is skewed.
+row is never lost.  Whether a table holds an ``id_record`` is read from bitmaps,
+as record ids are dense whole numbers: the large table shrinks to a bit for
+each id before it is shuffled.
 """
 
 from __future__ import annotations
@@ -51,14 +52,24 @@ def select_settled_ledger(ledger: DataFrame, as_of, months: int) -> DataFrame:
     return ledger.filter(_is_old_and_settled(as_of, months))
 
 
-def _ids(df: DataFrame, flag: str) -> DataFrame:
-    return df.select("id_record").distinct().withColumn(flag, F.lit(True))
+def with_presence(rows: DataFrame, table: DataFrame, flag: str) -> DataFrame:
+    """Adds ``flag``: whether ``table`` holds the row's ``id_record``.
+
+    Each bitmap covers a fixed range of ids, so no range has many rows.
+    """
+    bits = (table.filter(F.col("id_record").isNotNull())
+            .groupBy(F.bitmap_bucket_number("id_record").alias("_ids"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("id_record")).alias("_bits")))
+    place = F.bitmap_bit_position("id_record")
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumn("_ids", F.bitmap_bucket_number("id_record")).join(bits, "_ids", "left")
+            .withColumn(flag, F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False)))
+            .drop("_ids", "_bits"))
 
 
 def reconcile_staging(expired: DataFrame, ledger: DataFrame) -> DataFrame:
     """Adds ``in_ledger`` and ``action`` (purge, or E004 for orphans) by id_record."""
-    return (expired.join(_ids(ledger, "in_ledger"), "id_record", "left")
-            .withColumn("in_ledger", F.coalesce("in_ledger", F.lit(False)))
+    return (with_presence(expired, ledger, "in_ledger")
             .withColumn("action", F.when(F.col("in_ledger"), F.lit("purge"))
                         .otherwise(F.lit("E004"))))
 
@@ -81,7 +92,7 @@ def orphan_repairs(reconciled: DataFrame, archive: DataFrame) -> DataFrame:
     expired, so it is ``purged``.  Any other never reached the ledger and is
     ``reopened`` for promotion.
     """
-    return (reconciled.join(_ids(archive, "archived"), "id_record", "left")
+    return (with_presence(reconciled, archive, "archived")
             .withColumn("repair", F.when(F.col("action") == "E004", F.when(F.col("archived"), F.lit("purged"))
                                          .otherwise(F.lit("reopened"))))
             .drop("archived"))
@@ -97,7 +108,7 @@ def reopened_staging(staging: DataFrame, repairs: DataFrame, as_of, months: int)
 
 def archive_candidates(settled: DataFrame, archive: DataFrame) -> DataFrame:
     """Adds ``action``: archived, or E003 when the archive already holds the id."""
-    return (settled.join(_ids(archive, "already_archived"), "id_record", "left")
+    return (with_presence(settled, archive, "already_archived")
             .withColumn("action", F.when(F.col("already_archived"), F.lit("E003"))
                         .otherwise(F.lit("archived")))
             .drop("already_archived"))

@@ -2,8 +2,8 @@
 
 ``run_promotion`` clears the program's earlier promotion errors, decides every
 pending row, appends the inserted rows to the ledger (a new location next to
-the existing ones), then writes the new staging table and error log to new
-locations.  The destination is written before the source changes, so a run
+the existing ones), then writes the months of staging that hold pending rows,
+and the error log, to new locations.  The destination is written before the source changes, so a run
 that stops half-way is retried from the same inputs.
 """
 
@@ -20,7 +20,7 @@ from topupflow.context import PROMOTE_PROCEDURE, RunContext
 from topupflow.operators import promotion as ops
 from topupflow.operators.errors import reset_errors
 from topupflow.operators.validation import quarantine_rows
-from topupflow.sources import Tables, new_run_dir, scan_table, write_table
+from topupflow.sources import Tables, months_touched, new_run_dir, scan_table, write_table
 from topupflow.sources.schemas import ERRORS, LEDGER
 
 log = logging.getLogger(__name__)
@@ -51,7 +51,7 @@ def run_promotion(tables: Tables, ctx: RunContext = DEFAULT_CONTEXT,
     out_dir = out_dir or new_run_dir(spark, "promote_staging")
     try:
         cleared = reset_errors(tables.df("error_log"), ctx.program, PROMOTE_PROCEDURE)
-        staging = tables.df("topup_staging")
+        staging = tables.with_stored_month("topup_staging")
         outcomes_path = f"{out_dir}/promotion_outcomes"
         write_table(ops.decide_promotion(ops.select_pending(staging), tables.df("topup_ledger")),
                     outcomes_path)
@@ -60,17 +60,16 @@ def run_promotion(tables: Tables, ctx: RunContext = DEFAULT_CONTEXT,
         ledger_path = f"{out_dir}/topup_ledger_appended"
         write_table(ops.ledger_rows(decided.filter(F.col("outcome") == "inserted"), ctx),
                     ledger_path)
-        staging_path = f"{out_dir}/topup_staging"
-        write_table(ops.updated_staging(staging, decided, ctx), staging_path)
+        months = months_touched(decided)
+        changed = ops.updated_staging(tables.in_months("topup_staging", months), decided, ctx)
+        after = tables.with_months_rewritten("topup_staging", months, changed, f"{out_dir}/topup_staging")
         errors_path = f"{out_dir}/error_log"
         write_table(cleared.unionByName(ops.promotion_errors(decided, ctx)), errors_path)
 
         counts = ops.promotion_counts(decided).first().asDict()
         log.info("promotion inserted %s of %s pending rows", counts["inserted"],
                  counts["attempted"])
-        after = (tables.appended("topup_ledger", ledger_path)
-                 .replaced("topup_staging", staging_path)
-                 .replaced("error_log", errors_path))
+        after = after.appended("topup_ledger", ledger_path).replaced("error_log", errors_path)
         return PromotionRun(0, decided, counts["inserted"], after, out_dir, counts=counts)
     except Exception as exc:  # the job reports failure through its return code
         log.exception("promotion failed")

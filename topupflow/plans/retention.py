@@ -3,7 +3,7 @@
 ``run_retention`` checks both month counts before touching anything, clears
 the program's earlier retention errors, reconciles staging against the
 ledger as given, then appends to the archive before removing from the
-ledger.  Every changed table is written to a new location.
+ledger.  Only months that lose a row are written again, to a new location.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from topupflow.functions import ts_literal
 from topupflow.operators import retention as ops
 from topupflow.operators.errors import reset_errors
 from topupflow.plans.promotion import run_promotion
-from topupflow.sources import Tables, new_run_dir, scan_table, write_table
+from topupflow.sources import STORED_MONTH, Tables, months_touched, new_run_dir, scan_table, write_table
 from topupflow.sources.schemas import ARCHIVE, STAGING
 
 log = logging.getLogger(__name__)
@@ -67,7 +67,7 @@ def run_retention(tables: Tables, ctx: RunContext = DEFAULT_CONTEXT,
     out_dir = out_dir or new_run_dir(spark, "apply_retention")
     try:
         cleared = reset_errors(tables.df("error_log"), ctx.program, RETENTION_PROCEDURE)
-        staging, ledger = tables.df("topup_staging"), tables.df("topup_ledger")
+        staging, ledger = (tables.with_stored_month(n) for n in ("topup_staging", "topup_ledger"))
 
         reconciled_path = f"{out_dir}/staging_reconciliation"
         expired = ops.select_expired_staging(staging, ctx.as_of, staging_months)
@@ -81,10 +81,15 @@ def run_retention(tables: Tables, ctx: RunContext = DEFAULT_CONTEXT,
 
         archive_path = f"{out_dir}/topup_archive_appended"
         write_table(ops.archive_rows(candidates, ctx), archive_path)
-        ledger_path = f"{out_dir}/topup_ledger"
-        write_table(ops.remaining_ledger(ledger, candidates, ctx.as_of, ledger_months), ledger_path)
-        staging_path = f"{out_dir}/topup_staging"
-        write_table(ops.purge_staging(staging, reconciled, ctx.as_of, staging_months), staging_path)
+        after = tables.appended("topup_archive", archive_path)
+        months = months_touched(candidates.filter(F.col("action") == "archived"))
+        left = ops.remaining_ledger(tables.in_months("topup_ledger", months), _stored_in(candidates, months),
+                                    ctx.as_of, ledger_months)
+        after = after.with_months_rewritten("topup_ledger", months, left, f"{out_dir}/topup_ledger")
+        months = months_touched(reconciled.filter(F.col("action") == "purge"))
+        left = ops.purge_staging(tables.in_months("topup_staging", months), _stored_in(reconciled, months),
+                                 ctx.as_of, staging_months)
+        after = after.with_months_rewritten("topup_staging", months, left, f"{out_dir}/topup_staging")
         errors_path = f"{out_dir}/error_log"
         write_table(cleared.unionByName(ops.retention_errors(reconciled, candidates, ctx)),
                     errors_path)
@@ -95,16 +100,18 @@ def run_retention(tables: Tables, ctx: RunContext = DEFAULT_CONTEXT,
         counts = ops.retention_counts(actions).first().asDict()
         log.info("retention purged %s staging rows and archived %s ledger rows",
                  counts["purged"], counts["archived"])
-        after = (tables.replaced("topup_staging", staging_path)
-                 .replaced("topup_ledger", ledger_path)
-                 .appended("topup_archive", archive_path)
-                 .replaced("error_log", errors_path))
-        return RetentionRun(0, actions, after, out_dir, counts)
+        return RetentionRun(0, actions, after.replaced("error_log", errors_path), out_dir, counts)
     except Exception as exc:  # the job reports failure through its return code
         log.exception("retention failed")
         return RetentionRun(2, out_dir=out_dir, message=str(exc))
 
 
+def _stored_in(rows: DataFrame, months: list[int | None]) -> DataFrame:
+    """The rows that were read from the locations of ``months``."""
+    stored = F.coalesce(STORED_MONTH, F.lit(-1))
+    return rows.filter(stored.isin([-1 if m is None else m for m in months]))
+
+
 def _checked(run: RetentionRun) -> RetentionRun:
     if run.return_code != 0:
         raise RuntimeError(f"retention failed ({run.return_code}): {run.message}")
@@ -149,14 +156,16 @@ def run_orphan_repair(tables: Tables, ctx: RunContext = DEFAULT_REPAIR_CONTEXT,
     """
     spark = tables.spark
     out_dir = out_dir or new_run_dir(spark, "repair_orphans")
-    staging = tables.df("topup_staging")
-    expired = ops.select_expired_staging(staging, ctx.as_of, staging_months)
-    repairs_path, staging_path = f"{out_dir}/orphan_repairs", f"{out_dir}/topup_staging"
+    expired = ops.select_expired_staging(tables.with_stored_month("topup_staging"), ctx.as_of, staging_months)
+    repairs_path = f"{out_dir}/orphan_repairs"
     write_table(ops.orphan_repairs(ops.reconcile_staging(expired, tables.df("topup_ledger")),
                                    tables.df("topup_archive")), repairs_path)
     repairs = spark.read.parquet(repairs_path)
-    write_table(ops.reopened_staging(staging, repairs, ctx.as_of, staging_months), staging_path)
-    promotion = run_promotion(tables.replaced("topup_staging", staging_path), ctx, f"{out_dir}/promotion")
+    months = months_touched(repairs.filter(F.col("repair").isNotNull()))
+    changed = ops.reopened_staging(tables.in_months("topup_staging", months), _stored_in(repairs, months),
+                                   ctx.as_of, staging_months)
+    before = tables.with_months_rewritten("topup_staging", months, changed, f"{out_dir}/topup_staging")
+    promotion = run_promotion(before, ctx, f"{out_dir}/promotion")
     if promotion.return_code != 0:
         raise RuntimeError(f"promotion failed: {promotion.message}")
     purged = repairs.filter(F.col("repair") == "purged").select(

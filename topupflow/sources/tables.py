@@ -5,20 +5,33 @@ never update a location in place: every run writes its outputs to a new folder
 and hands the next step a :class:`Tables` that points there.  Appends are
 expressed the same way, as the earlier locations plus the new one, so an
 append never rewrites old files.
+
+Jobs that change rows write them in a location for each month of their
+creation date.  The next such job then rewrites the months that it changes and
+passes the others on where they are.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topupflow.sources.schemas import TABLES
 
 
+# The month in the path of a location that holds one month, as yyyyMM; 0 stands for NULL dates.
+MONTH_FOLDER = "month"
+# Column that tells which location a row was read from; NULL where it is not split by month.
+STORED_MONTH = "stored_month"
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Location of a table in a folder of ``<name>.parquet`` files."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -53,6 +66,37 @@ class Tables:
     def df(self, name: str) -> DataFrame:
         return scan_table(self.spark, self.paths[name], TABLES[name])
 
+    def with_stored_month(self, name: str) -> DataFrame:
+        """The table with ``STORED_MONTH``, which :meth:`with_months_rewritten` asks for."""
+        month = F.regexp_extract(F.col("_metadata.file_path"), f"/{MONTH_FOLDER}=([0-9]+)/[^/]*$", 1)
+        return self.df(name).select("*", F.nullif(month, F.lit("")).cast("int").alias(STORED_MONTH))
+
+    def in_months(self, name: str, months: Iterable[int | None]) -> DataFrame:
+        """Only the rows stored in these months; None means locations that are not split."""
+        wanted = set(months)
+        paths = [p for p in self.paths[name] if stored_month(p) in wanted]
+        return scan_table(self.spark, paths, TABLES[name]) if paths else self.spark.createDataFrame([], TABLES[name])
+
+    def with_months_rewritten(self, name: str, months: Iterable[int | None], rows: DataFrame, path: str) -> "Tables":
+        """The table with ``rows`` in place of all that was stored in ``months``.
+
+        ``rows`` are written under ``path``, a location for each month of
+        their creation date.  Other months stay where they are.
+        """
+        replaced = set(months)
+        if not replaced:
+            return self
+        month = F.coalesce(F.date_format("creation_date", "yyyyMM").cast("int"), F.lit(0))
+        write_table(rows.withColumn(MONTH_FOLDER, month), path, [MONTH_FOLDER])
+        written = self.spark.read.schema(f"{MONTH_FOLDER} int").parquet(path).distinct().collect()
+        kept = [p for p in self.paths[name] if stored_month(p) not in replaced]
+        added = [f"{path}/{MONTH_FOLDER}={r[0]}" for r in written]
+        if not kept and not added:
+            # The table is empty now, but it still needs a location.
+            added = [f"{path}-empty"]
+            write_table(rows.limit(0), added[0])
+        return Tables(self.spark, {**self.paths, name: kept + sorted(added)})
+
     def replaced(self, name: str, path: str) -> "Tables":
         """The same tables with ``name`` now stored at ``path``."""
         return Tables(self.spark, {**self.paths, name: [path]})
@@ -62,6 +106,17 @@ class Tables:
         return Tables(self.spark, {**self.paths, name: self.paths.get(name, []) + [path]})
 
 
+def stored_month(path: str) -> int | None:
+    """The month that a location holds, or None if it is not split by month."""
+    found = re.search(f"/{MONTH_FOLDER}=([0-9]+)/?$", path)
+    return int(found[1]) if found else None
+
+
+def months_touched(rows: DataFrame) -> list[int | None]:
+    """The distinct ``STORED_MONTH`` of changed rows; there are no more than months."""
+    return [r[0] for r in rows.select(STORED_MONTH).distinct().collect()]
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder that job outputs go under.
 
