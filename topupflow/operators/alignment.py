@@ -26,7 +26,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topupflow.functions import (DAY_MASK, broadcast_if_small, join_to_keys, month_of,
+from topupflow.functions import (DAY_MASK, broadcast_if_small, join_to_keys, month_of, null_safe_differs,
                                  ts_literal, written)
 
 # The batch source, numbering method and set of books the alignment serves.
@@ -305,12 +305,64 @@ def unassigned_invoice_lines(lines: DataFrame, pairs: DataFrame, posted_max: Dat
             .filter(F.col("reason").isNotNull()))
 
 
+def _maxima_changed(now: DataFrame, before: DataFrame) -> DataFrame:
+    """Sequences for which any of their latest dates differs between two tables of maxima."""
+    return (now.select(*before.columns).exceptAll(before).unionByName(before.exceptAll(now.select(*before.columns)))
+            .select("doc_sequence_id").distinct())
+
+
+def settle_documents(result: AlignmentResult, p: AlignmentParams) -> tuple[DataFrame, int]:
+    """Repeat the alignment on its own result until no date moves, without rewriting lines.
+
+    One run gives all lines of a document one date, so later runs work on a
+    row per document and sequence.  They decide again only the documents that
+    moved in the run before, and those of sequences whose latest dates did.
+    Returns the last decision on each document, and the number of runs,
+    including the last one, which moves nothing.
+    """
+    decisions = written(result.decisions, "settled_documents")
+    lines = result.input_lines.filter(F.col("trx_number").isNotNull()).select("trx_number", "trx_date")
+    moved = join_to_keys(lines, decisions.select("trx_number", "new_date"), "trx_number") \
+        .filter(null_safe_differs(F.col("trx_date"), F.col("new_date")))
+    runs = 1
+    if not moved.limit(1).count():
+        return decisions, runs
+    # Lines without a number never move, but their dates count for the sequence.
+    fixed = written(latest_pending_date_by_month(result.pairs.filter(F.col("trx_number").isNull())), "sequence_dates")
+    numbered = result.pairs.select("doc_sequence_id", "trx_number").distinct()
+    documents = written(numbered.join(decisions, "trx_number").select(
+        "doc_sequence_id", "trx_number", "case_no", F.col("new_date").alias("trx_date"), F.lit(True).alias("moved")),
+        "settled_documents")
+    before = result.maxima
+    while True:
+        runs += 1
+        by_month = latest_pending_date_by_month(documents).unionByName(fixed) \
+            .groupBy("doc_sequence_id", "month").agg(F.max("dint_month").alias("dint_month"))
+        maxima = written(sequence_maxima(by_month, result.posted_max, p.include_unposted), "sequence_dates")
+        changed = broadcast_if_small(_maxima_changed(maxima, before).withColumn("changed", F.lit(True)))
+        again = (documents.join(changed, "doc_sequence_id", "left").filter(F.col("moved") | F.col("changed"))
+                 .select("trx_number").distinct())
+        context = date_context(documents.join(again, "trx_number", "left_semi"), broadcast_if_small(maxima))
+        decided = document_date_decisions(classify_date_case(context)) \
+            .select("trx_number", F.col("case_no").alias("new_case"), "new_date")
+        date = F.coalesce("new_date", "trx_date")
+        documents = written(documents.join(decided, "trx_number", "left").select(
+            "doc_sequence_id", "trx_number", F.coalesce("new_case", "case_no").alias("case_no"), date.alias("trx_date"),
+            (date != F.col("trx_date")).alias("moved")), "settled_documents")
+        if not documents.filter("moved").limit(1).count():
+            settled = documents.groupBy("trx_number").agg(F.first("case_no").alias("case_no"),
+                                                          F.first("trx_date").alias("new_date"))
+            return settled, runs
+        before = maxima
+
+
 @dataclass
 class AlignmentResult:
     decisions: DataFrame
     classified: DataFrame
     pairs: DataFrame
     posted_max: DataFrame
+    maxima: DataFrame
     input_lines: DataFrame
     source: str
 
@@ -318,8 +370,7 @@ class AlignmentResult:
     def lines(self) -> DataFrame:
         """Every input line, realigned (plus ``orig_trx_date`` and ``case_no``).
 
-        Built on first use only, since planning the rewrite already runs a
-        job (the search for very large documents).
+        Built on first use only, since the rewrite writes the decisions first.
         """
         return rewrite_lines(self.input_lines, self.decisions, self.source)
 
@@ -345,4 +396,4 @@ def align_dates(lines: DataFrame, posted: DataFrame, types: DataFrame, sources:
     maxima = broadcast_if_small(sequence_maxima(by_month, posted_max, p.include_unposted))
     classified = classify_date_case(date_context(pairs, maxima))
     decisions = document_date_decisions(classified)
-    return AlignmentResult(decisions, classified, pairs, posted_max, lines, p.source)
+    return AlignmentResult(decisions, classified, pairs, posted_max, maxima, lines, p.source)

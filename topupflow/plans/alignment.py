@@ -71,6 +71,18 @@ def run_alignment(tables: Tables, p: AlignmentParams = DEFAULT_PARAMS,
     return AlignmentRun(scan_table(spark, lines_path, INVOICE_LINES), audit, int(moved), out_dir)
 
 
+def run_until_stable(tables: Tables, p: AlignmentParams = DEFAULT_PARAMS,
+                     out_dir: str | None = None) -> tuple[DataFrame, int]:
+    """The lines as repeated runs leave them, and the number of runs that takes.
+
+    ``attribute5`` keeps the date that a line had before the first run.
+    """
+    path = f"{out_dir or new_run_dir(tables.spark, 'align_until_stable')}/invoice_lines"
+    decisions, runs = ops.settle_documents(_align(tables, p), p)
+    write_table(ops.rewrite_lines(tables.df("invoice_lines"), decisions, p.source), path)
+    return scan_table(tables.spark, path, INVOICE_LINES), runs
+
+
 # ---- entry points over a folder of tables ---------------------------------
 
 def _tables(spark: SparkSession, base_dir: str) -> Tables:
@@ -161,19 +173,11 @@ def align_all_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def align_until_stable(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Reruns alignment on its own output until no trx_date moves.
+    """Repeats alignment on its own result until no trx_date moves, then writes the lines once.
 
-    Each run reads the lines the previous run wrote, which also keeps the
-    lineage short.  It always ends, because the latest dates of a sequence never
-    fall; a date may travel one linked sequence a run.  ``runs`` counts every run, the last unchanged one too.
+    It always ends, because the latest dates of a sequence never fall; a date
+    may travel one linked sequence a run.  ``runs`` counts every run, the last
+    unchanged one too.
     """
-    tables = _tables(spark, base_dir)
-    out_root = new_run_dir(spark, "align_until_stable")
-    runs = 0
-    while True:
-        runs += 1
-        run = run_alignment(tables, DEFAULT_PARAMS, f"{out_root}/run-{runs:03d}")
-        tables = tables.replaced("invoice_lines", f"{run.out_dir}/invoice_lines")
-        if run.moved == 0:
-            break
-    return run.lines.select("line_id", "trx_date", "gl_date", F.lit(runs).alias("runs"))
+    lines, runs = run_until_stable(_tables(spark, base_dir))
+    return lines.select("line_id", "trx_date", "gl_date", F.lit(runs).alias("runs"))
