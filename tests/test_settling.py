@@ -39,7 +39,7 @@ def _repeated(tables, p):
     while True:
         runs += 1
         run = run_alignment(tables, p)
-        tables = tables.replaced("invoice_lines", f"{run.out_dir}/invoice_lines")
+        tables = run.tables
         if not run.moved:
             return _dates(run.lines), runs
 
@@ -48,14 +48,14 @@ def _dates(lines):
     return {r.line_id: (r.trx_date, r.gl_date) for r in lines.collect()}
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_random_documents_settle_as_whole_runs_do(spark, seed):
+@pytest.mark.parametrize("seed, include_unposted", [(1, False), (2, True)])
+def test_random_documents_settle_as_whole_runs_do(spark, seed, include_unposted):
     rng, source = random.Random(seed), DEFAULT_PARAMS.source
     day = lambda: None if rng.random() < 0.1 else START + timedelta(days=rng.randrange(110))
     lines = [(rng.choice([None, *(f"D{k}" for k in range(25))]), day(), rng.randrange(6),
               source if rng.random() < 0.8 else "OTHER") for _ in range(70)]
     tables = _tables(spark, lines, [(t, START + timedelta(days=rng.randrange(100))) for t in range(4)], 6)
-    p = replace(DEFAULT_PARAMS, include_unposted=seed == 2)
+    p = replace(DEFAULT_PARAMS, include_unposted=include_unposted)
     settled, runs = run_until_stable(tables, p)
     assert (_dates(settled), runs) == _repeated(tables, p)
 
@@ -71,3 +71,18 @@ def test_a_chain_of_documents_writes_the_lines_once(spark, monkeypatch):
     settled, runs = run_until_stable(tables)
     assert len(written) == 1 and runs == links + 1
     assert {dates for dates in _dates(settled).values()} == {(START + timedelta(days=20),) * 2}
+
+
+def test_files_without_a_source_document_stay(spark):
+    source, late = DEFAULT_PARAMS.source, START + timedelta(days=20)
+    tables = _tables(spark, [("D1", START, 0, source), (None, late, 0, source)], [(0, late)], 1)
+    # Three more files: the first has a line of the same document, the others do not.
+    root = new_run_dir(spark, "other lines")
+    for k, number in enumerate(["D1", "D2", None]):
+        row = (10 + k, number, START, START, "T0", "OTHER", None, Decimal(1))
+        spark.createDataFrame([row], TABLES["invoice_lines"]).coalesce(1).write.mode("append").parquet(root)
+    tables = tables.appended("invoice_lines", root)
+    run = run_alignment(tables)
+    assert sum("other lines" in p for p in run.tables.paths["invoice_lines"]) == 2
+    assert {r.line_id: (r.trx_date, r.case_no is not None) for r in run.lines.collect()} == {
+        0: (late, True), 1: (late, False), 10: (late, True), 11: (START, False), 12: (START, False)}

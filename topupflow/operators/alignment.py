@@ -199,14 +199,17 @@ def document_date_decisions(classified: DataFrame) -> DataFrame:
                     F.col("best.new_date").alias("new_date"), "max_dsys"))
 
 
-def lines_of_source_documents(lines: DataFrame, source: str) -> DataFrame:
-    """``line_id, trx_number`` of every line whose number occurs on a source line."""
+def lines_of_source_documents(lines: DataFrame, source: str, *extra: str) -> DataFrame:
+    """``line_id, trx_number`` of every line whose number occurs on a source line.
+
+    ``extra`` names more columns to keep.
+    """
     # Written first, so that Spark can split a document that holds very many lines.
     numbers = written(source_lines(lines, source).filter(F.col("trx_number").isNotNull())
                       .select("trx_number").distinct(), "source_documents")
     return (lines.filter(F.col("trx_number").isNotNull())
             .join(numbers, "trx_number", "left_semi")
-            .select("line_id", "trx_number"))
+            .select("line_id", "trx_number", *extra))
 
 
 def rewrite_lines(lines: DataFrame, decisions: DataFrame, source: str) -> DataFrame:
@@ -215,7 +218,8 @@ def rewrite_lines(lines: DataFrame, decisions: DataFrame, source: str) -> DataFr
     Every line of a decided number moves to the new date; cases 2-7 save the
     line's own original date in ``attribute5``.  Every line whose number
     occurs in the source then gets ``gl_date = trx_date``.  The result keeps
-    all lines plus ``orig_trx_date`` and ``case_no`` for the audit.
+    all lines plus ``orig_trx_date`` and ``case_no`` for the audit.  ``lines``
+    may be part of the table, if it has all lines of the source.
     """
     numbers = (source_lines(lines, source).filter(F.col("trx_number").isNotNull())
                .select("trx_number").distinct().withColumn("in_source", F.lit(True)))

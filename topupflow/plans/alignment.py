@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from topupflow.operators import alignment as ops
 from topupflow.operators.alignment import AlignmentParams
-from topupflow.sources import Tables, new_run_dir, scan_table, write_table
-from topupflow.sources.schemas import INVOICE_LINES
+from topupflow.sources import Tables, files_touched, new_run_dir, scan_table, write_table
+from topupflow.sources.schemas import ALIGNED_LINES
+from topupflow.sources.tables import STORED_FILE
 
 # Default run time: mid-January 2026, after an assignment that ends at
 # midnight on the 15th has lapsed.
@@ -40,15 +41,23 @@ def _align(tables: Tables, p: AlignmentParams) -> ops.AlignmentResult:
 
 @dataclass
 class AlignmentRun:
-    lines: DataFrame   # the realigned lines, as written
+    lines: DataFrame   # every line after the run; ``case_no`` is set on those of decided documents
     audit: DataFrame   # one row per decided document, as written
     moved: int         # lines whose trx_date changed
     out_dir: str
+    tables: Tables     # the input tables with the lines as the run left them
+
+
+def _write_realigned(tables: Tables, decisions: DataFrame, source: str, path: str) -> Tables:
+    """Rewrite the files that hold a line of a source document; the others stay where they are."""
+    files = files_touched(ops.lines_of_source_documents(tables.with_stored_file("invoice_lines"), source, STORED_FILE))
+    write_table(ops.rewrite_lines(tables.in_files("invoice_lines", files), decisions, source), path)
+    return tables.with_files_rewritten("invoice_lines", files, path)
 
 
 def run_alignment(tables: Tables, p: AlignmentParams = DEFAULT_PARAMS,
                   out_dir: str | None = None) -> AlignmentRun:
-    """Realign the lines and write them, with the audit, to a new location.
+    """Realign the lines and write the files that change, with the audit, to a new location.
 
     The input lines are never overwritten; retry from the same input (a
     second run on the output is not the same as one run).
@@ -61,14 +70,14 @@ def run_alignment(tables: Tables, p: AlignmentParams = DEFAULT_PARAMS,
     # sequence maxima and rules are computed once for both outputs below.
     write_table(_align(tables, p).decisions, decisions_path)
     decisions = spark.read.parquet(decisions_path)
-    rewritten = ops.rewrite_lines(tables.df("invoice_lines"), decisions, p.source)
     # The lines keep their original date and case number in two extra columns,
     # so the audit reads what was written and the lines are joined only once.
-    write_table(rewritten, lines_path)
+    after = _write_realigned(tables, decisions, p.source, lines_path)
     write_table(ops.date_change_audit(spark.read.parquet(lines_path), decisions), audit_path)
     audit = spark.read.parquet(audit_path)
     moved = audit.agg(F.sum("moved")).first()[0] or 0
-    return AlignmentRun(scan_table(spark, lines_path, INVOICE_LINES), audit, int(moved), out_dir)
+    lines = scan_table(spark, after.paths["invoice_lines"], ALIGNED_LINES)
+    return AlignmentRun(lines, audit, int(moved), out_dir, after)
 
 
 def run_until_stable(tables: Tables, p: AlignmentParams = DEFAULT_PARAMS,
@@ -79,8 +88,7 @@ def run_until_stable(tables: Tables, p: AlignmentParams = DEFAULT_PARAMS,
     """
     path = f"{out_dir or new_run_dir(tables.spark, 'align_until_stable')}/invoice_lines"
     decisions, runs = ops.settle_documents(_align(tables, p), p)
-    write_table(ops.rewrite_lines(tables.df("invoice_lines"), decisions, p.source), path)
-    return scan_table(tables.spark, path, INVOICE_LINES), runs
+    return _write_realigned(tables, decisions, p.source, path).df("invoice_lines"), runs
 
 
 # ---- entry points over a folder of tables ---------------------------------
@@ -168,8 +176,7 @@ def align_invoice_dates(spark: SparkSession, base_dir: str) -> DataFrame:
 def align_all_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs the job on all active sequences, also those that have nothing posted yet."""
     run = run_alignment(_tables(spark, base_dir), replace(DEFAULT_PARAMS, include_unposted=True))
-    return spark.read.parquet(f"{run.out_dir}/invoice_lines").select(
-        "line_id", "trx_number", "trx_date", "gl_date", "attribute5", "case_no")
+    return run.lines.select("line_id", "trx_number", "trx_date", "gl_date", "attribute5", "case_no")
 
 
 def align_until_stable(spark: SparkSession, base_dir: str) -> DataFrame:

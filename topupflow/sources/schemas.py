@@ -64,6 +64,9 @@ INVOICE_LINES = _struct(
     ("cust_trx_type_name", S), ("batch_source_name", S), ("attribute5", S), ("amount", AMOUNT),
 )
 
+# Invoice lines after an alignment; files that it left alone have no case number.
+ALIGNED_LINES = StructType(INVOICE_LINES.fields + _struct(("case_no", IntegerType())).fields)
+
 POSTED_INVOICES = _struct(
     ("customer_trx_id", L), ("trx_number", S), ("cust_trx_type_id", L), ("batch_source_id", L),
     ("org_id", L), ("trx_date", TS), ("amount", AMOUNT),
@@ -117,6 +120,6 @@ TABLES: dict[str, StructType] = {
 
 __all__ = ["TABLES", "AMOUNT", "TS", "DateType", "BooleanType"] + [
     n for n in ("REQUESTS", "STAGING", "LEDGER", "ARCHIVE", "ERRORS", "LOOKUPS", "ADDRESS_BOOK",
-                "INVOICE_LINES", "POSTED_INVOICES", "INVOICE_TYPES", "INVOICE_SOURCES",
+                "INVOICE_LINES", "ALIGNED_LINES", "POSTED_INVOICES", "INVOICE_TYPES", "INVOICE_SOURCES",
                 "SEQUENCE_ASSIGNMENTS", "RESPONSES", "OUTBOX", "WATERMARK", "INTAKE_COUNTS",
                 "OUTCOME_COUNTS", "PROMOTION_OUTCOMES")]

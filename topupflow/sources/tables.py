@@ -8,7 +8,8 @@ append never rewrites old files.
 
 Jobs that change rows write them in a location for each month of their
 creation date.  The next such job then rewrites the months that it changes and
-passes the others on where they are.
+passes the others on where they are.  A table without such a date is rewritten
+file by file.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,8 @@ from topupflow.sources.schemas import TABLES
 MONTH_FOLDER = "month"
 # Column that tells which location a row was read from; NULL where it is not split by month.
 STORED_MONTH = "stored_month"
+# Column that tells which file a row was read from.
+STORED_FILE = "stored_file"
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -97,6 +101,23 @@ class Tables:
             write_table(rows.limit(0), added[0])
         return Tables(self.spark, {**self.paths, name: kept + sorted(added)})
 
+    def with_stored_file(self, name: str) -> DataFrame:
+        """The table with ``STORED_FILE``, which :func:`files_touched` asks for."""
+        return self.df(name).select("*", F.col("_metadata.file_path").alias(STORED_FILE))
+
+    def in_files(self, name: str, files: list[str]) -> DataFrame:
+        """Only the rows stored in these files."""
+        return scan_table(self.spark, files, TABLES[name]) if files else self.spark.createDataFrame([], TABLES[name])
+
+    def with_files_rewritten(self, name: str, files: Iterable[str], path: str) -> "Tables":
+        """The table with what is stored at ``path`` in place of these files; others stay where they are."""
+        replaced, kept = set(files), []
+        for location in self.paths[name]:
+            own = [_plain_path(f) for f in scan_table(self.spark, location, TABLES[name]).inputFiles()]
+            left = [f for f in own if f not in replaced]
+            kept += [location] if len(left) == len(own) else left
+        return Tables(self.spark, {**self.paths, name: [*kept, path]})
+
     def replaced(self, name: str, path: str) -> "Tables":
         """The same tables with ``name`` now stored at ``path``."""
         return Tables(self.spark, {**self.paths, name: [path]})
@@ -117,6 +138,16 @@ def months_touched(rows: DataFrame) -> list[int | None]:
     return [r[0] for r in rows.select(STORED_MONTH).distinct().collect()]
 
 
+def _plain_path(uri: str) -> str:
+    """Spark encodes file names, and writes local ones with one slash or three."""
+    return re.sub("^file:/+", "file:/", unquote(uri))
+
+
+def files_touched(rows: DataFrame) -> list[str]:
+    """The distinct ``STORED_FILE`` of changed rows."""
+    return [_plain_path(r[0]) for r in rows.select(STORED_FILE).distinct().collect()]
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder that job outputs go under.
 
