@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topupflow.functions import broadcast_if_small
 from topupflow.llm.byte_bpe import PIECES, default_rank_file
 from topupflow.llm.common import read_table, staged, text_bytes
 from topupflow.sources import new_run_dir
@@ -111,9 +112,9 @@ def token_sequences(documents: DataFrame, rank_file: str | None = None, length:
     return documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(lay, schema)
 
 
-def in_training_order(documents: DataFrame, rank_file: str | None = None, length: int = SEQUENCE_TOKENS,
-                      per_shard: int = SEQUENCES_PER_SHARD, key: int = KEY) -> DataFrame:
-    """All sequences in training order, each shard whole and sorted in one partition.
+def placed_sequences(documents: DataFrame, rank_file: str | None = None, length: int = SEQUENCE_TOKENS,
+                     per_shard: int = SEQUENCES_PER_SHARD, key: int = KEY) -> DataFrame:
+    """All sequences with their place in training order, not yet sorted by it.
 
     Returns ``slot``, ``shard``, ``byte_offset`` (where :func:`write_shards`
     puts the record in its shard), ``doc_ids`` and ``tokens``.  NULL and empty
@@ -134,9 +135,20 @@ def in_training_order(documents: DataFrame, rank_file: str | None = None, length
 
     placed = sequences.join(F.broadcast(offsets), "part").withColumn("slot", slots(F.col("before") + F.col("nth")))
     shard = F.floor(F.col("slot") / per_shard).cast("int")
-    return (placed.select("slot", shard.alias("shard"), (F.col("slot") % per_shard * (2 * length + 1)).alias("byte_offset"),
-                          "doc_ids", "tokens")
-            .repartitionByRange(-(-total // per_shard) or 1, "shard").sortWithinPartitions("shard", "slot"))
+    return placed.select("slot", shard.alias("shard"), (F.col("slot") % per_shard * (2 * length + 1)).alias("byte_offset"),
+                         "doc_ids", "tokens")
+
+
+def in_shards(placed: DataFrame) -> DataFrame:
+    """Placed sequences in training order, each shard whole and sorted in one partition."""
+    last = placed.agg(F.max("shard")).first()[0] or 0
+    return placed.repartitionByRange(last + 1, "shard").sortWithinPartitions("shard", "slot")
+
+
+def in_training_order(documents: DataFrame, rank_file: str | None = None, length: int = SEQUENCE_TOKENS,
+                      per_shard: int = SEQUENCES_PER_SHARD, key: int = KEY) -> DataFrame:
+    """:func:`placed_sequences`, sorted :func:`in_shards`."""
+    return in_shards(placed_sequences(documents, rank_file, length, per_shard, key))
 
 
 def write_shards(ordered: DataFrame, path: str) -> None:
@@ -149,15 +161,18 @@ def write_shards(ordered: DataFrame, path: str) -> None:
     records.write.partitionBy("shard").text(path)
 
 
-def with_shard_files(ordered: DataFrame) -> DataFrame:
-    """Write the shards to a new folder in shared storage and add each record's file as ``path``."""
-    folder = new_run_dir(ordered.sparkSession, "training-shards")
-    write_shards(ordered, folder)
-    files = ordered.sparkSession.read.format("binaryFile").load(folder).select(
+def with_shard_files(placed: DataFrame) -> DataFrame:
+    """Write the shards to a new folder in shared storage and add each record's file as ``path``.
+
+    Only the files are sorted; the rows returned are in the order of ``placed``.
+    """
+    folder = new_run_dir(placed.sparkSession, "training-shards")
+    write_shards(in_shards(placed), folder)
+    files = placed.sparkSession.read.format("binaryFile").load(folder).select(
         "path", F.regexp_extract("path", r"/shard=(\d+)/[^/]*$", 1).cast("int").alias("shard"))
-    return ordered.join(F.broadcast(files), "shard").select(*ordered.columns, "path")
+    return placed.join(broadcast_if_small(files), "shard").select(*placed.columns, "path")
 
 
 def training_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The token sequences of all documents in training order, written to shards."""
-    return with_shard_files(in_training_order(read_table(spark, base_dir, "documents")))
+    """The token sequences of all documents with their place in the shards, which are written."""
+    return with_shard_files(placed_sequences(read_table(spark, base_dir, "documents")))
