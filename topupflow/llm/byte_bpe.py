@@ -15,7 +15,6 @@ most the length of the longest token later, or when the piece ends.
 from __future__ import annotations
 
 import base64
-import gc
 import hashlib
 import math
 import os
@@ -28,7 +27,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topupflow.llm.common import read_table, text_bytes
+from topupflow.llm.common import read_table, release_memory, text_bytes
 
 # Splits a text into the pieces that are encoded separately: English clitics,
 # words, numbers and other signs with a leading space, and white space.
@@ -36,7 +35,7 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # States and pieces that one Python process keeps before it lets older ones go.
-MAX_STATES = 150_000
+MAX_STATES = 50_000
 MAX_PIECES = 150_000
 # Bytes of a long piece after which finished tokens are emitted.
 EMIT_EVERY = 4096
@@ -286,6 +285,7 @@ def encode_documents(documents: DataFrame, rank_file: str | None = None, with_id
     schema += ", token_ids binary" * with_ids
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         coder = ByteBpe(ranks)
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
@@ -299,7 +299,7 @@ def encode_documents(documents: DataFrame, rank_file: str | None = None, with_id
                 yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in schema.split(", ")])
         # States refer to each other, so the next task would otherwise start with their memory still taken.
         del coder
-        gc.collect()
+        release_memory()
 
     return documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).mapInArrow(code, schema)
 

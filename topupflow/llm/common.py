@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -51,6 +53,19 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def release_memory() -> None:
+    """Give memory that this Python process no longer uses back to the system.
+
+    Spark keeps Python workers from stage to stage, and what they once held
+    would otherwise count against the executor for as long as they live.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = BLOCK_BYTES
                 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut Arrow batches into blocks of texts.
