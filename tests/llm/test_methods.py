@@ -99,15 +99,61 @@ def test_benchmark_items_are_found_and_near_misses_are_not(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(0, 5), (1, 5)]
 
 
-def test_best_fit_takes_the_tightest_bin_and_bins_come_out_even():
-    assert sharding.best_fit([7, 6, 3, 3, 1], 10) == [0, 1, 0, 1, 1]
+def one_by_one(sizes, capacity):
+    """Best fit as it is defined: every group by itself, into the first of the tightest bins that hold it."""
+    rooms, bins = [], []
+    for size in sizes:
+        fitting = [(room, k) for k, room in enumerate(rooms) if room >= size]
+        if not fitting:
+            fitting = [(capacity, len(rooms))]
+            rooms.append(capacity)
+        bins.append(min(fitting)[1])
+        rooms[bins[-1]] -= size
+    return bins
+
+
+def expanded(runs):
+    return [to for _, number, to in runs for _ in range(number)]
+
+
+@pytest.mark.parametrize("largest", [3, 40, 500])
+def test_runs_of_equal_groups_are_packed_like_single_ones(largest):
+    rng = random.Random(largest)
+    for capacity in (500, 777, 5000):
+        sizes = sorted((rng.randrange(1, largest) for _ in range(1000)), reverse=True)
+        counted = sorted(Counter(sizes).items(), reverse=True)
+        assert expanded(sharding.best_fit(counted, capacity)) == one_by_one(sizes, capacity)
+
+
+def test_bins_are_even_beside_an_oversized_group():
+    assert sharding.best_fit([(7, 1), (6, 1), (3, 2), (1, 1)], 10) == [(7, 1, 0), (6, 1, 1), (3, 1, 0), (3, 1, 1), (1, 1, 1)]
+    assert sharding.best_fit([(7, 3)], 10, 2) is None
     rng = random.Random(2)
-    sizes = sorted((rng.randrange(1, 500) for _ in range(2000)), reverse=True)
-    bins = sharding.even_bins([10 ** 6, *sizes], 8)
-    filled = np.bincount(bins, [10 ** 6, *sizes])
+    sizes = [10 ** 6, *sorted((rng.randrange(1, 500) for _ in range(2000)), reverse=True)]
+    runs = sharding.even_bins(sorted(Counter(sizes).items(), reverse=True), 8)
+    filled = np.bincount(expanded(runs), sizes)
     assert filled[0] == 10 ** 6 and filled[1:].max() - filled[1:].min() <= 10
 
 
+def test_every_group_of_equal_texts_is_packed_by_best_fit(spark):
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abc", k=rng.randrange(60))) for _ in range(600)]
+    texts += rng.choices(texts, k=300) + [None, ""]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sharding.shard_documents(documents, 5).collect()
+    groups, shard_of = Counter(), {}
+    for row in rows:
+        text = texts[row["doc_id"]] or ""
+        groups[text] += len(text) + 1
+        assert shard_of.setdefault(text, row["shard"]) == row["shard"]
+    sizes = sorted(groups.values(), reverse=True)
+    capacity = -(-sum(sizes) // 5)
+    while max(bins := one_by_one(sizes, capacity)) >= 5:
+        capacity += 1
+    # Groups of one size may swap places.
+    assert Counter((groups[t], s) for t, s in shard_of.items()) == Counter(zip(sizes, bins))
+
+
 def test_equal_texts_share_a_shard_and_slots_have_no_gaps(spark):
     documents = spark.createDataFrame([(k, f"text {k % 40}" * (k % 7)) for k in range(400)], "doc_id long, text string")
     rows = sharding.shard_documents(documents, 4).collect()

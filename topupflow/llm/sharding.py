@@ -4,23 +4,28 @@ Groups of equal texts cannot be divided.  They are sorted by size, and each
 enters the shard with the least room that still holds it.  Shards are kept in
 a balanced tree by the room left, so finding that one takes a few steps.
 
-Only large groups are packed one by one.  Small ones are bundled first, by a
-hash of their text, so that the driver packs a number of items that depends
-on the number of shards and not on the data.
+Groups of one size are interchangeable, and after one of them enters a shard,
+that shard stays the tightest while it holds another.  So whole runs of equal
+groups are placed at once, and packing needs only the number of groups of each
+size.  ``n`` different sizes take at least ``n * n / 2`` bytes of text, so that
+table stays small: its length grows at most with the root of the input.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from topupflow.functions import broadcast_if_small
 from topupflow.llm.common import read_table, staged, text_bytes
+from topupflow.operators.keys import number_consecutively
 
 SHARDS = 16
-# A group larger than this part of a shard is packed by itself; smaller ones are bundled to about that size.
-ITEMS_PER_SHARD = 250
 # Rows numbered together.
 ROWS_PER_RUN = 100_000
 
@@ -74,39 +79,75 @@ class RoomTree:
         return found
 
 
-def best_fit(sizes: list[int], capacity: int) -> list[int]:
-    """The bin of each size; ``sizes`` fall, and none exceeds ``capacity``.  Bins open as needed."""
-    tree, bins, opened = RoomTree(), [], 0
-    for size in sizes:
-        found = tree.take_tightest(size)
-        if found is None:
-            found, opened = (capacity, opened), opened + 1
-        bins.append(found[1])
-        tree.add(found[0] - size, found[1])
-    return bins
+def best_fit(sizes: Iterable[tuple[int, int]], capacity: int, most: int | None = None
+             ) -> list[tuple[int, int, int]] | None:
+    """Pack groups into bins of ``capacity``, each into the tightest that holds it.
 
-
-def even_bins(sizes: list[int], count: int) -> list[int]:
-    """Pack falling ``sizes`` into ``count`` bins, by best fit with the least capacity that suffices.
-
-    An item of more than an even share gets a bin for itself.
+    ``sizes`` are pairs of a size and the number of groups that have it; sizes
+    fall, and none exceeds ``capacity``.  Bins open as needed.  Returns runs of
+    groups in that order, as size, number and bin, or None if more than
+    ``most`` bins are needed.
+    """
+    tree, runs, opened = RoomTree(), [], 0
+    for size, number in sizes:
+        while number:
+            found = tree.take_tightest(size)
+            if found is None:
+                if opened == most:
+                    return None
+                found, opened = (capacity, opened), opened + 1
+            room, to = found
+            fitting = min(number, room // size)
+            runs.append((size, fitting, to))
+            tree.add(room - fitting * size, to)
+            number -= fitting
+    return runs
+
+
+def even_bins(sizes: list[tuple[int, int]], count: int) -> list[tuple[int, int, int]]:
+    """Pack into ``count`` bins, by best fit with the least capacity that suffices.
+
+    Takes and returns what :func:`best_fit` does.  A group of more than an
+    even share gets a bin for itself.
     """
-    own, total = 0, sum(sizes)
-    while own < count - 1 and own < len(sizes) and sizes[own] * (count - own) >= total:
-        total -= sizes[own]
-        own += 1
-    rest, left = sizes[own:], count - own
+    own, rest, total = [], list(reversed(sizes)), sum(s * n for s, n in sizes)
+    while rest and len(own) < count - 1 and rest[-1][0] * (count - len(own)) >= total:
+        size, number = rest.pop()
+        own.append((size, 1, len(own)))
+        total -= size
+        if number > 1:
+            rest.append((size, number - 1))
     if not rest:
-        return list(range(own))
-    low = max(rest[0], -(-total // left))
-    high = 2 * low
-    while low < high:
-        middle = (low + high) // 2
-        if max(best_fit(rest, middle)) < left:
-            high = middle
+        return own
+    rest.reverse()
+    left = count - len(own)
+    least = max(rest[0][0], -(-total // left))
+    # Small groups fill the gaps, so little room beyond an even share is enough: try that first.
+    failed, extra = -1, 0
+    while (runs := best_fit(rest, least + extra, left)) is None:
+        failed, extra = extra, 2 * extra + 1
+    while extra - failed > 1:
+        middle = (failed + extra) // 2
+        fewer = best_fit(rest, least + middle, left)
+        if fewer is None:
+            failed = middle
         else:
-            low = middle + 1
-    return [*range(own), *(own + b for b in best_fit(rest, low))]
+            extra, runs = middle, fewer
+    return own + [(size, number, len(own) + to) for size, number, to in runs]
+
+
+def pack_groups(groups: DataFrame, shards: int) -> DataFrame:
+    """``same, shard`` for every row of ``groups``, which has the columns ``same`` (unique) and ``size``."""
+    sizes = groups.groupBy("size").agg(F.count("*").alias("number")).orderBy(F.desc("size")).toArrow()
+    runs = even_bins(list(zip(*(c.to_pylist() for c in sizes.columns))), shards)
+    size, number, shard = np.array(runs, np.int64).reshape(-1, 3).T
+    last = np.cumsum(number)
+    runs = groups.sparkSession.createDataFrame(pa.table(
+        {"size": size, "first": last - number + 1, "last": last, "shard": shard.astype(np.int32)}))
+    # Numbered from 1 by falling size, as the runs are.
+    ordered = number_consecutively(groups.withColumn("order", F.struct(-F.col("size"), "same")), "order", 0, "number")
+    return ordered.join(broadcast_if_small(runs), "size").filter(F.col("number").between(F.col("first"), F.col("last"))) \
+        .select("same", "shard")
 
 
 def shard_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -122,20 +163,9 @@ def shard_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     rows = staged(documents.select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.xxhash64(text).alias("same")), "shards")
-    count, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    least = max(total // (shards * ITEMS_PER_SHARD), 1)
-    groups = rows.groupBy("same").agg(F.sum("size").alias("size"))
-    bundle = F.pmod("same", F.lit(shards * ITEMS_PER_SHARD))
-    groups = staged(groups.select("same", "size", (F.col("size") >= least).alias("large"),
-                                  F.when(F.col("size") >= least, F.col("same")).otherwise(bundle).alias("item")), "shards")
-    # At most twice shards * ITEMS_PER_SHARD items: each large one holds that part of all bytes.
-    items = groups.groupBy("large", "item").agg(F.sum("size").alias("size")).orderBy(
-        F.desc("size"), "large", "item").collect()
-    packed = even_bins([r["size"] for r in items], shards)
-    spark = documents.sparkSession
-    placed = spark.createDataFrame([(r["large"], r["item"], b) for r, b in zip(items, packed)],
-                                   "large boolean, item long, shard int")
-    of_group = staged(groups.join(F.broadcast(placed), ["large", "item"]).select("same", "shard"), "shards")
+    count = rows.count()
+    groups = staged(rows.groupBy("same").agg(F.sum("size").alias("size")), "shards")
+    of_group = staged(pack_groups(groups, shards), "shards")
     run = F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(count // ROWS_PER_RUN + 1))
     rows = staged(rows.join(of_group, "same").withColumn("run", run), "shards")
     # One row for each shard and run, so this window is small.
