@@ -61,6 +61,45 @@ def test_gray_index_links_what_brute_force_links(bits):
         assert len(set(zip(found, expected))) == len(set(found)) == len(set(expected))
 
 
+def test_large_nodes_are_cut_and_every_link_is_found(spark):
+    rng = np.random.default_rng(8)
+    # All codes share their lower half, so two blocks hold every code in one node.
+    codes = np.unique(rng.integers(0, 1 << 32, 40, np.uint64) << np.uint64(32))
+    near = codes[rng.integers(0, len(codes), 400)]
+    for _ in range(3):
+        near = near ^ (np.uint64(1) << rng.integers(32, 64, 400, np.uint64))
+    codes = np.unique(np.concatenate([codes, near]))
+    table = spark.createDataFrame([(int(c),) for c in codes.view(np.int64)], "fp long")
+    sizes = simhash_dedup.upper_nodes(table, 3, 16).groupBy("mask", "pattern").count()
+    assert sizes.agg({"count": "max"}).first()[0] <= 16
+    roots = {r["node"]: r["root"] for r in component_roots(
+        simhash_dedup.fingerprint_links(table, 3, node_codes=16, search_codes=50)).collect()}
+    found = [roots.get(c, c) for c in codes.view(np.int64).tolist()]
+    expected = _roots(codes, 3, 0)
+    assert len(set(zip(found, expected))) == len(set(found)) == len(set(expected)) > 1
+
+
+def test_near_duplicate_groups_match_brute_force(spark):
+    rng = random.Random(6)
+    texts = [" ".join(f"word{rng.randrange(300)}" for _ in range(200)) for _ in range(40)]
+    for text in rng.choices(texts, k=80):
+        words = text.split()
+        for _ in range(rng.randrange(3)):
+            words[rng.randrange(len(words))] = "Changed"
+        texts.append(" ".join(words))
+    texts += [None, "", "one", "ONE"]
+    documents = spark.createDataFrame([(5 * k, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    prints = [simhash_dedup.fingerprint((t or "").encode()) for t in texts]
+    first = list(range(len(texts)))
+    changed = True
+    while changed:
+        least = [min(first[j] for j, q in enumerate(prints) if (p ^ q).bit_count() <= 3) for p in prints]
+        changed, first = least != first, least
+    assert 4 < len(set(first)) < len(texts) - 10
+    rows = simhash_dedup.near_duplicate_groups(documents).collect()
+    assert sorted(map(tuple, rows)) == [(5 * k, f"{p:016x}", 5 * c) for k, (p, c) in enumerate(zip(prints, first))]
+
+
 def test_fingerprint_follows_its_definition():
     words = b"One two three two three".lower().split()
     hashes = [xxhash.xxh64_intdigest(b" ".join(words[k:k + 3]), 42) for k in range(3)]

@@ -9,12 +9,15 @@ possible differences link every pair at once.
 
 To spread the search, the bits are cut into one block more than the allowed
 difference.  Two linked fingerprints then agree in a whole block, so each
-pattern of a block is an upper node that one task can search alone.
+pattern of a block is an upper node that one task can search alone.  The same
+holds for the other bits inside a node, so a node with too many fingerprints
+is cut again in the same way, until none is larger than a task should hold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,10 @@ HASH_SEED = 42
 FANOUT = 8
 # Pairs of nodes compared at a time.
 PAIR_CHUNK = 1 << 18
+# An upper node with more codes than this is cut by further bits.
+NODE_CODES = 1 << 20
+# A task searches so many codes at a time, or one node if that has more.
+SEARCH_CODES = 1 << 18
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -140,40 +147,76 @@ def linked_groups(codes: np.ndarray, max_bits: int, same: int = 0) -> np.ndarray
     return group
 
 
-def _block_masks(max_bits: int) -> list[int]:
-    edges = [64 * k // (max_bits + 1) for k in range(max_bits + 2)]
-    return [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
+def _finer_masks(mask: int, parts: int) -> list[int]:
+    """``mask`` with one part more of the bits that it leaves free, for each of ``parts`` even parts."""
+    free = [1 << k for k in range(64) if not mask >> k & 1]
+    edges = [len(free) * k // parts for k in range(parts + 1)]
+    return [mask | sum(free[low:high]) for low, high in zip(edges, edges[1:])]
 
 
-def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def _signed(mask: int) -> int:
+    return int(np.uint64(mask).astype(np.int64))
+
+
+def upper_nodes(codes: DataFrame, max_bits: int, node_codes: int = NODE_CODES) -> DataFrame:
+    """``code, mask, pattern``: the nodes to search, where codes share the bits of ``mask``.
+
+    Two codes that differ in at most ``max_bits`` bits meet in one node or
+    more.  No node has more than ``node_codes`` codes, which must be at least
+    ``2 ** max_bits``.  ``codes`` has one long column of distinct values.
+    """
+    inside = codes.select(F.col(codes.columns[0]).alias("code"), F.lit(0).cast("long").alias("mask"))
+    masks, small = [0], []
+    while True:
+        finer = {m: _finer_masks(m, max_bits + 1) for m in masks}
+        choice = F.create_map(*[c for m, into in finer.items() for c in (
+            F.lit(_signed(m)).cast("long"), F.array(*[F.lit(_signed(i)).cast("long") for i in into]))])
+        nodes = (inside.select("code", F.explode(choice[F.col("mask")]).alias("mask"))
+                 .withColumn("pattern", F.col("code").bitwiseAND(F.col("mask"))))
+        large = staged(nodes.groupBy("mask", "pattern").count().filter(F.col("count") > node_codes)
+                       .select("mask", "pattern"), "simhash")
+        # As many masks as blocks at first, and that many more from each for every further cut.
+        masks = [int(np.int64(r[0]).astype(np.uint64)) for r in large.select("mask").distinct().collect()]
+        if not masks:
+            small.append(nodes)
+            return reduce(DataFrame.unionAll, small)
+        small.append(nodes.join(large, ["mask", "pattern"], "left_anti").select("code", "mask", "pattern"))
+        inside = staged(nodes.join(large, ["mask", "pattern"], "left_semi").select("code", "mask"), "simhash")
+
+
+def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS, node_codes: int = NODE_CODES,
+                      search_codes: int = SEARCH_CODES) -> DataFrame:
     """Links that connect all distinct fingerprints differing in at most ``max_bits`` bits.
 
-    ``fingerprints`` has one long column of distinct values.  Each task emits
-    at most one link for each of its codes, never all pairs of a group.
+    ``fingerprints`` has one long column of distinct values.  Each node gives
+    at most one link for each of its codes, never all pairs of a group.  A
+    task holds ``search_codes`` codes or one node of :func:`upper_nodes`.
     """
-    name = fingerprints.columns[0]
-    masks = _block_masks(max_bits)
-    patterns = F.array(*[F.struct(F.lit(k).alias("block"),
-                                  F.col(name).bitwiseAND(F.lit(int(np.uint64(m).astype(np.int64)))).alias("pattern"))
-                         for k, m in enumerate(masks)])
-    nodes = (fingerprints.select(F.col(name).alias("code"), F.explode(patterns).alias("node"))
-             .select("code", "node.*"))
+
+    def links(codes: np.ndarray, masks: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for mask in np.unique(masks):
+            own = codes[masks == mask]
+            group = linked_groups(own, max_bits, int(mask))
+            linked = group != np.arange(len(own))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(own[linked].view(np.int64)), pa.array(own[group[linked]].view(np.int64))], ["a", "b"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = [(b.column(0).to_numpy().view(np.uint64), b.column(1).to_numpy()) for b in batches if b.num_rows]
-        if not table:
-            return
-        codes, blocks = (np.concatenate(x) for x in zip(*table))
-        for k, mask in enumerate(masks):
-            own = codes[blocks == k]
-            if len(own) > 1:
-                group = linked_groups(own, max_bits, mask)
-                linked = group != np.arange(len(own))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(own[linked].view(np.int64)), pa.array(own[group[linked]].view(np.int64))],
-                    ["a", "b"])
-
-    return nodes.repartition("block", "pattern").select("code", "block").mapInArrow(search, "a long, b long")
+        codes = masks = np.empty(0, np.uint64)
+        for batch in batches:
+            codes, masks = (np.concatenate([held, column.to_numpy().view(np.uint64)])
+                            for held, column in zip((codes, masks), batch.columns))
+            if len(codes) > search_codes:
+                # The last node may go on in the next batch.
+                last = (masks == masks[-1]) & ((codes ^ codes[-1]) & masks[-1] == 0)
+                whole = len(codes) - int(last.sum())
+                yield from links(codes[:whole], masks[:whole])
+                codes, masks = codes[whole:], masks[whole:]
+        yield from links(codes, masks)
+
+    nodes = upper_nodes(fingerprints, max_bits, node_codes)
+    return (nodes.repartition("mask", "pattern").sortWithinPartitions("mask", "pattern")
+            .select("code", "mask").mapInArrow(search, "a long, b long"))
 
 
 def _components(prints: DataFrame, fp: str, member: str) -> DataFrame:
