@@ -1,9 +1,14 @@
 """Tables stored in sorted hash buckets of a key.
 
-Joins and aggregations on the key read such a table without a shuffle, also
-several of them in a union, as long as all have the same number of buckets.
+Joins and aggregations on the key read such a table without a shuffle.
+
 Spark keeps the bucket layout in its catalog, so each table is registered
 there under a name of its own.
+
+A union of such tables needs a shuffle to be grouped by the key.  Spark takes it
+for partitioned already, but joins up the wrong parts, so that a key comes out
+several times.  :func:`write_bucketed` switches that off for what it writes, so
+group a union only there.
 """
 
 from __future__ import annotations
@@ -14,6 +19,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Makes Spark take a union of tables partitioned alike for partitioned, which is wrong for buckets.
+TRUST_UNIONS = "spark.sql.unionOutputPartitioning"
+
 
 def default_buckets(spark: SparkSession) -> int:
     """As many buckets as shuffle partitions, so that what meets the table is shuffled once."""
@@ -28,8 +36,13 @@ def write_bucketed(df: DataFrame, path: str, keys: Sequence[str], buckets: int |
     """
     spark = df.sparkSession
     name = f"bucketed_{uuid.uuid4().hex}"
-    (df.write.mode("errorifexists").format("parquet").option("path", path)
-     .bucketBy(buckets or default_buckets(spark), *keys).sortBy(*keys).saveAsTable(name))
+    before = spark.conf.get(TRUST_UNIONS)
+    spark.conf.set(TRUST_UNIONS, "false")
+    try:
+        (df.write.mode("errorifexists").format("parquet").option("path", path)
+         .bucketBy(buckets or default_buckets(spark), *keys).sortBy(*keys).saveAsTable(name))
+    finally:
+        spark.conf.set(TRUST_UNIONS, before)
     return spark.table(name)
 
 
