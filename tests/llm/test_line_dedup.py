@@ -50,15 +50,21 @@ def test_batches_and_merges_give_the_same_lines(spark):
     assert set(runs.common_lines().collect()) > whole
 
 
-def test_known_lines_are_left_out_without_a_shuffle(spark):
+def test_known_lines_are_left_out(spark):
     runs = LineRuns(spark, 1)
     documents = spark.createDataFrame([(1, "one\ntwo")], "doc_id long, text string")
     runs.add(documents)
     runs.common_lines()
     runs.add(spark.createDataFrame([(2, "two\nthree")], "doc_id long, text string"))
     assert runs.levels[0][0].count() == 1
-    merged = runs.levels[0][0].unionByName(runs.levels[0][0]).groupBy(*line_dedup.KEY).count()
-    assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_merge_adds_up_the_counts_of_its_runs(spark):
+    runs = LineRuns(spark, 100)
+    for k in range(line_dedup.RUNS_PER_LEVEL):
+        runs.add(spark.range(50 * k, 50 * k + 100).selectExpr("id as doc_id", "concat('line ', id) as text"))
+    [merged] = runs.levels[1]
+    assert sorted(r["documents"] for r in merged.collect()) == [1] * 100 + [2] * 150
 
 
 def test_no_documents_and_no_batches(spark, no_documents):

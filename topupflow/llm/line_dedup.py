@@ -96,7 +96,8 @@ class LineRuns:
         runs = [run for level in self.levels for run in level]
         if runs:
             self.levels = [[] for _ in self.levels] + [[self._merge(runs)]]
-        return reduce(DataFrame.unionByName, self.common).distinct()
+        # A union of runs may only be grouped where it is written.
+        return self._write(reduce(DataFrame.unionByName, self.common).distinct())
 
 
 def find_common_lines(batches: Iterable[DataFrame], min_documents: int = MIN_DOCUMENTS) -> DataFrame:
