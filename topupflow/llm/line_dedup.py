@@ -5,9 +5,9 @@ the case of A-Z.  How many documents hold each line is kept in runs: tables of
 line hashes, sorted and cut into the same hash buckets.  Every batch of
 documents is counted, loses the lines that a run already knows to be common,
 and is added as a run of its own.  When a level holds enough runs, they are
-merged into one of the next level.  Runs meet bucket by bucket, so neither
-step shuffles what earlier batches left, and a document that arrives later
-costs no second look at the earlier ones.
+merged into one of the next level.  A batch meets the known lines bucket by
+bucket, so these are not shuffled again; a merge shuffles the counts of its
+runs.  A document that arrives later costs no second look at the earlier ones.
 """
 
 from __future__ import annotations
