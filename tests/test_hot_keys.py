@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from topupflow.functions import join_to_keys
+from topupflow.operators import keys
 
 
 @pytest.fixture(scope="module")
@@ -133,3 +134,14 @@ def test_alignment_rewrite_with_a_hot_document_equals_the_plain_join(spark, monk
     _plain_join(monkeypatch, align_ops)
     split = Counter(tuple(r) for r in align_ops.rewrite_lines(lines, decisions, "SRC").collect())
     assert split == plain and sum(split.values()) == 900
+
+
+def test_counts_of_many_keys_are_not_broadcast(rows, monkeypatch):
+    monkeypatch.setattr(keys, "FEW_KEYS", 100)
+    wanted = rows.filter("k is not null").select("k").distinct()
+    counted = wanted.join(keys.counts_of_keys(rows, wanted, "k", "found"), "k", "left")
+    assert {r.k: r.found for r in counted.collect()} == {"HOT": 1000, **{f"K{i}": 1 for i in range(1900)}}
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        counted.explain()
+    assert "SortMergeJoin" in out.getvalue() and "BroadcastHashJoin" not in out.getvalue()
