@@ -72,6 +72,16 @@ def test_untouched_months_stay_where_they_are(tables):
     assert {r.id_record: r.status for r in promoted.tables.df("topup_staging").collect()} == {2: "S", 4: "S", 5: "S"}
 
 
+def test_promoted_rows_are_not_written_again_by_retention(tables):
+    promoted = run_promotion(tables, CTX)
+    [added] = set(promoted.tables.paths["topup_ledger"]) - set(tables.paths["topup_ledger"])
+    kept = run_retention(promoted.tables, CTX, 12, 13)
+    assert kept.counts["archived"] == 1
+    # The month of May is written again with the table as given, the new rows stay where promotion put them.
+    assert added in kept.tables.paths["topup_ledger"]
+    assert _ids(kept.tables, "topup_ledger") == [1, 4, 5]
+
+
 def test_a_table_may_lose_every_row(spark, tables):
     root = new_run_dir(spark, "months")
     write_table(spark.createDataFrame([_staged(1, (2024, 3))], TABLES["topup_staging"]), root)

@@ -20,7 +20,7 @@ from topupflow.context import PROMOTE_PROCEDURE, RunContext
 from topupflow.operators import promotion as ops
 from topupflow.operators.errors import reset_errors
 from topupflow.operators.validation import quarantine_rows
-from topupflow.sources import Tables, months_touched, new_run_dir, scan_table, write_table
+from topupflow.sources import Tables, month_location, months_touched, new_run_dir, scan_table, write_table
 from topupflow.sources.schemas import ERRORS, LEDGER
 
 log = logging.getLogger(__name__)
@@ -57,7 +57,8 @@ def run_promotion(tables: Tables, ctx: RunContext = DEFAULT_CONTEXT,
                     outcomes_path)
         decided = spark.read.parquet(outcomes_path)
 
-        ledger_path = f"{out_dir}/topup_ledger_appended"
+        # All of these rows are created now, so later jobs need not split them by month.
+        ledger_path = month_location(f"{out_dir}/topup_ledger_appended", ctx.as_of)
         write_table(ops.ledger_rows(decided.filter(F.col("outcome") == "inserted"), ctx),
                     ledger_path)
         months = months_touched(decided)
