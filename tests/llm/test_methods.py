@@ -6,6 +6,7 @@ import glob
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -312,3 +313,18 @@ def test_returned_paths_hold_the_records(spark):
         with open(row["path"].removeprefix("file:"), "rb") as shard:
             shard.seek(row["byte_offset"])
             assert shard.read(32) == bytes(row["tokens"])
+
+
+def test_encoder_holds_little_beside_the_vocabulary():
+    ranks, rng = byte_bpe.read_ranks(byte_bpe.default_rank_file()), random.Random(1)
+    # Made-up words, which the vocabulary does not have.
+    words = [" " + "".join(rng.choices("abcdefghij", k=9)) for _ in range(5000)]
+    tracemalloc.start()
+    try:
+        coder = byte_bpe.ByteBpe(ranks)
+        for word in words:
+            coder.encode(word)
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert held < 12_000_000

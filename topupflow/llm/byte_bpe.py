@@ -3,10 +3,10 @@
 BPE has two properties that allow reading from left to right. Every prefix of
 a piece has one encoding, and a sequence of tokens is an encoding exactly when
 each two neighbours are, which :meth:`MergeTransducer._stay_apart` decides
-from the merges.  A token can only start where an encoded prefix ends.  So a
-state holds, for each place where an unfinished token may have started, its
-position in the vocabulary's prefix tree and the token before it.  Merges are
-compiled into such states when a text first needs them, and kept.
+from the merges.  So the last token of a prefix is the one that stays apart from
+the last token of the prefix before it, and the state is the last tokens of as
+many prefixes as the longest token has bytes.  There are too many such states to
+keep, and most serve one word only; what is kept is which tokens stay apart.
 
 A token is emitted once every unfinished token starts after it, which is at
 most the length of the longest token later, or when the piece ends.
@@ -34,8 +34,8 @@ from topupflow.llm.common import read_table, release_memory, text_bytes
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
-# States and pieces that one Python process keeps before it lets older ones go.
-MAX_STATES = 50_000
+# Pairs of tokens and pieces that one Python process keeps before it lets older ones go.
+MAX_PAIRS = 200_000
 MAX_PIECES = 150_000
 # Bytes of a long piece after which finished tokens are emitted.
 EMIT_EVERY = 4096
@@ -53,68 +53,42 @@ def default_rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
-class _State(dict):
-    """A state and its transitions by byte, which are compiled when first taken."""
-
-    __slots__ = ("unfinished", "newest", "compiler")
-
-    def __init__(self, unfinished: tuple, newest: int | None, compiler: "MergeTransducer"):
-        self.unfinished, self.newest, self.compiler = unfinished, newest, compiler
-
-    def __missing__(self, byte: int) -> "_State":
-        self[byte] = target = self.compiler.follow(self.unfinished, byte)
-        return target
-
-
 class MergeTransducer:
     """Encodes pieces of bytes by merge ranks."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.lengths = {rank: len(token) for token, rank in ranks.items()}
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
-        self.prefixes = [{}]
-        self.ending = [None]
-        for token, rank in ranks.items():
-            node = 0
-            for byte in token:
-                step = self.prefixes[node]
-                if byte not in step:
-                    step[byte] = len(self.prefixes)
-                    self.prefixes.append({})
-                    self.ending.append(None)
-                node = step[byte]
-            self.ending[node] = rank
-        self._forget()
-
-    def _forget(self) -> None:
-        self._spines: dict[tuple[int, bool], list] = {}
-        self._apart: dict[tuple[int, int], bool] = {}
-        start = ((0, None),)
-        self.start = _State(start, None, self)
-        self.states = {start: self.start}
+        # The lengths of tokens with the same three last bytes; others have two bytes at most.
+        lengths: dict[bytes, set[int]] = {}
+        for token in ranks:
+            if len(token) > 2:
+                lengths.setdefault(token[-3:], {1, 2}).add(len(token))
+        self.lengths = {ending: tuple(sorted(found, reverse=True)) for ending, found in lengths.items()}
+        self._parts: dict[bytes, tuple[bytes, bytes]] = {}
+        self._apart: dict[tuple[int | None, int], bool] = {}
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes]:
         """The two parts whose merge makes ``token``."""
-        parts = [token[i:i + 1] for i in range(len(token))]
-        while len(parts) > 2:
-            merges = [self.ranks.get(a + b, math.inf) for a, b in zip(parts, parts[1:])]
-            at = merges.index(min(merges))
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts[0], parts[1]
+        found = self._parts.get(token)
+        if found is None:
+            parts = [token[i:i + 1] for i in range(len(token))]
+            while len(parts) > 2:
+                merges = [self.ranks.get(a + b, math.inf) for a, b in zip(parts, parts[1:])]
+                at = merges.index(min(merges))
+                parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            self._parts[token] = found = parts[0], parts[1]
+        return found
 
     def _spine(self, rank: int, right: bool) -> list[tuple[bytes, float]]:
         """The parts at one edge of a token while it forms, each with the rank of the merge that ends it."""
-        found = self._spines.get((rank, right))
-        if found is None:
-            part, ended = self.tokens[rank], math.inf
-            found = [(part, ended)]
-            while len(part) > 1:
-                ended, part = self.ranks[part], self._halves(part)[right]
-                found.append((part, ended))
-            found.reverse()
-            self._spines[rank, right] = found
+        part, ended = self.tokens[rank], math.inf
+        found = [(part, ended)]
+        while len(part) > 1:
+            ended, part = self.ranks[part], self._halves(part)[right]
+            found.append((part, ended))
+        found.reverse()
         return found
 
     def _stay_apart(self, left: int | None, right: int) -> bool:
@@ -126,71 +100,68 @@ class MergeTransducer:
         """
         if left is None:
             return True
-        apart = self._apart.get((left, right))
-        if apart is None:
-            before, after = self._spine(left, True), self._spine(right, False)
-            i = j = 0
-            apart = True
-            while True:
-                (a, a_ended), (b, b_ended) = before[i], after[j]
-                across = self.ranks.get(a + b, math.inf)
-                if across < a_ended and across <= b_ended and across < math.inf:
-                    apart = False
-                    break
-                if a_ended == b_ended == math.inf:
-                    break
-                if a_ended <= b_ended:
-                    i += 1
-                else:
-                    j += 1
-            self._apart[left, right] = apart
-        return apart
-
-    def follow(self, unfinished: tuple, byte: int) -> _State:
-        """The state after ``byte``."""
-        longer, newest = [], None
-        for node, before in unfinished:
-            node = self.prefixes[node].get(byte)
-            if node is not None:
-                if newest is None and self.ending[node] is not None and self._stay_apart(before, self.ending[node]):
-                    newest = self.ending[node]
-                if self.prefixes[node]:
-                    longer.append((node, before))
-        key = (*longer, (0, newest))
-        if key not in self.states:
-            self.states[key] = _State(key, newest, self)
-        return self.states[key]
+        before, after = self._spine(left, True), self._spine(right, False)
+        i = j = 0
+        while True:
+            (a, a_ended), (b, b_ended) = before[i], after[j]
+            across = self.ranks.get(a + b, math.inf)
+            if across < a_ended and across <= b_ended and across < math.inf:
+                return False
+            if a_ended == b_ended == math.inf:
+                return True
+            if a_ended <= b_ended:
+                i += 1
+            else:
+                j += 1
 
     def encode(self, piece: bytes) -> list[int]:
         """The tokens of one piece."""
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        if len(self.states) > MAX_STATES:
-            self._forget()
-        out, newest, state = [], [], self.start
-        for start in range(0, len(piece), EMIT_EVERY):
-            for byte in piece[start:start + EMIT_EVERY]:
-                state = state[byte]
-                newest.append(state.newest)
-            if start + EMIT_EVERY < len(piece):
+        if len(self._apart) > MAX_PAIRS:
+            self._apart.clear()
+        token_of, lengths_of, known = self.ranks.get, self.lengths.get, self._apart
+        # The last token of each prefix, after those tokens that are settled; before the first byte there is none.
+        out, newest, held = [], [None], 0
+        for end in range(1, len(piece) + 1):
+            held += 1
+            for size in lengths_of(piece[end - 3:end], (2, 1)):
+                if size > held:
+                    continue
+                token = token_of(piece[end - size:end])
+                if token is None:
+                    continue
+                pair = newest[-size], token
+                apart = known.get(pair)
+                if apart is None:
+                    apart = known[pair] = self._stay_apart(*pair)
+                if apart:
+                    newest.append(token)
+                    break
+            if end % EMIT_EVERY == 0:
                 out += self._settled(newest)
-        return out + self._walk_back(newest, len(newest))
+                held = len(newest) - 1
+        return out + self._walk_back(newest, len(newest) - 1)
 
-    def _walk_back(self, newest: list[int], end: int) -> list[int]:
+    def _walk_back(self, newest: list[int | None], end: int) -> list[int]:
         tokens = []
         while end > 0:
-            tokens.append(newest[end - 1])
-            end -= self.lengths[tokens[-1]]
+            tokens.append(newest[end])
+            end -= len(self.tokens[newest[end]])
         return tokens[::-1]
 
-    def _settled(self, newest: list[int]) -> list[int]:
-        """Take out the tokens that all encodings still possible have in common."""
-        borders = {len(newest) - k for k in range(min(self.longest, len(newest)))}
+    def _settled(self, newest: list[int | None]) -> list[int]:
+        """Take out the tokens that all encodings still possible have in common.
+
+        The next token starts after one of the last prefixes, no further back
+        than the longest token reaches.
+        """
+        borders = set(range(max(len(newest) - self.longest, 0), len(newest)))
         while len(borders) > 1:
             last = max(borders)
             borders.remove(last)
-            borders.add(last - self.lengths[newest[last - 1]])
+            borders.add(last - len(self.tokens[newest[last]]))
         end = borders.pop()
         tokens = self._walk_back(newest, end)
         del newest[:end]
@@ -220,8 +191,8 @@ class ByteBpe:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.split = regex.compile(PIECES).findall
-        self.tokens = {rank: token for token, rank in ranks.items()}
         self.transducer = MergeTransducer(ranks)
+        self.tokens = self.transducer.tokens
         self.pieces = _Recent(self._encode_piece)
 
     def _encode_piece(self, piece: str) -> bytes:
@@ -297,7 +268,7 @@ def encode_documents(documents: DataFrame, rank_file: str | None = None, with_id
                 if with_ids:
                     columns.append(pa.array(packed, pa.binary()))
                 yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in schema.split(", ")])
-        # States refer to each other, so the next task would otherwise start with their memory still taken.
+        # The coder and its cache refer to each other, so the next task would otherwise start with their memory taken.
         del coder
         release_memory()
 
