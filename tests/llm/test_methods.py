@@ -328,3 +328,14 @@ def test_encoder_holds_little_beside_the_vocabulary():
     finally:
         tracemalloc.stop()
     assert held < 12_000_000
+
+
+def test_encoder_reads_few_prefixes_of_a_piece(monkeypatch):
+    coder = byte_bpe.ByteBpe(byte_bpe.read_ranks(byte_bpe.default_rank_file()))
+    transducer, asked = coder.transducer, []
+    apart = transducer._stay_apart
+    monkeypatch.setattr(transducer, "_stay_apart", lambda *pair: asked.append(pair) or apart(*pair))
+    # Made-up words of 38 bytes, each of a few tokens.
+    for word in ("internationalisationcommunicationworks", "understandingrepresentationgovernments"):
+        transducer.encode(word.encode())
+    assert len(asked) < 38

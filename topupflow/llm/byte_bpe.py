@@ -39,6 +39,10 @@ MAX_PAIRS = 200_000
 MAX_PIECES = 150_000
 # Bytes of a long piece after which finished tokens are emitted.
 EMIT_EVERY = 4096
+# Longer pieces are read prefix by prefix, so that no prefix has to ask for many others in turn.
+SHORT_PIECE = 200
+# Stands for the last token of a prefix that was not needed so far.
+UNREAD = -1
 # Bytes of packed ids that are decoded at a time.
 DECODE_BYTES = 4096
 
@@ -121,29 +125,42 @@ class MergeTransducer:
             return [whole]
         if len(self._apart) > MAX_PAIRS:
             self._apart.clear()
-        token_of, lengths_of, known = self.ranks.get, self.lengths.get, self._apart
-        # The last token of each prefix, after those tokens that are settled; before the first byte there is none.
-        out, newest, held = [], [None], 0
-        for end in range(1, len(piece) + 1):
-            held += 1
-            for size in lengths_of(piece[end - 3:end], (2, 1)):
-                if size > held:
-                    continue
-                token = token_of(piece[end - size:end])
-                if token is None:
-                    continue
-                pair = newest[-size], token
-                apart = known.get(pair)
-                if apart is None:
-                    apart = known[pair] = self._stay_apart(*pair)
-                if apart:
-                    newest.append(token)
-                    break
-            if end % EMIT_EVERY == 0:
+        out, newest = [], [None]
+        for start in range(0, len(piece), EMIT_EVERY):
+            # Bytes of tokens that are not settled, and of those that follow.
+            held = len(newest) - 1
+            part = piece[start - held:start + EMIT_EVERY]
+            newest += [UNREAD] * (len(part) - held)
+            if len(part) > SHORT_PIECE:
+                for end in range(held + 1, len(part)):
+                    self._last_token(part, end, newest)
+            self._last_token(part, len(part), newest)
+            if len(part) - held == EMIT_EVERY:
                 out += self._settled(newest)
-                held = len(newest) - 1
         return out + self._walk_back(newest, len(newest) - 1)
 
+    def _last_token(self, piece: bytes, end: int, newest: list[int | None]) -> int:
+        """The last token of the first ``end`` bytes, also kept in ``newest``.
+
+        Reads only those shorter prefixes that a token could follow.
+        """
+        for size in self.lengths.get(piece[max(end - 3, 0):end], (2, 1)):
+            if size > end:
+                continue
+            token = self.ranks.get(piece[end - size:end])
+            if token is None:
+                continue
+            before = newest[end - size]
+            if before == UNREAD:
+                before = self._last_token(piece, end - size, newest)
+            pair = before, token
+            apart = self._apart.get(pair)
+            if apart is None:
+                apart = self._apart[pair] = self._stay_apart(*pair)
+            if apart:
+                newest[end] = token
+                return token
+
     def _walk_back(self, newest: list[int | None], end: int) -> list[int]:
         tokens = []
         while end > 0:
