@@ -10,6 +10,7 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import tiktoken
 import xxhash
@@ -339,3 +340,12 @@ def test_encoder_reads_few_prefixes_of_a_piece(monkeypatch):
     for word in ("internationalisationcommunicationworks", "understandingrepresentationgovernments"):
         transducer.encode(word.encode())
     assert len(asked) < 38
+
+
+def test_waiting_sequences_are_stored_compressed(spark):
+    texts = [" ".join(f"made up line {k * n % 97}" for n in range(400)) for k in range(50)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    placed = training_order.placed_sequences(documents)
+    files = placed.select("tokens").inputFiles()
+    codecs = {pq.ParquetFile(f.removeprefix("file://")).metadata.row_group(0).column(3).compression for f in files}
+    assert codecs == {"ZSTD"}

@@ -121,7 +121,8 @@ def placed_sequences(documents: DataFrame, rank_file: str | None = None, length:
     texts have no tokens; repeated rows are laid out each time.  Other columns
     are ignored.
     """
-    sequences = staged(token_sequences(documents, rank_file, length), "training-order")
+    # Zstandard finds more in 16-bit tokens than the default codec, and the shards need as much room again.
+    sequences = staged(token_sequences(documents, rank_file, length), "training-order", "zstd")
     # One row for each task that made sequences.
     parts = sequences.groupBy("part").count().orderBy("part").collect()
     before = np.cumsum([0, *(r["count"] for r in parts)]).tolist()
