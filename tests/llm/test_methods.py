@@ -349,3 +349,11 @@ def test_waiting_sequences_are_stored_compressed(spark):
     files = placed.select("tokens").inputFiles()
     codecs = {pq.ParquetFile(f.removeprefix("file://")).metadata.row_group(0).column(3).compression for f in files}
     assert codecs == {"ZSTD"}
+
+
+def test_averaged_changes_count_only_copies_that_changed_a_weight():
+    changes = np.zeros((3, pseudo_likelihood.VALUES + 1))
+    # The first row was changed by two copies, the second by one, the third by none.
+    changes[0], changes[1] = 6, 5
+    changes[:, -1] = 2, 1, 0
+    assert pseudo_likelihood._mean_change(changes.ravel())[:, 0].tolist() == [3, 5, 0]

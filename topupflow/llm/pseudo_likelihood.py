@@ -41,6 +41,8 @@ STEP_WORDS = 4096
 RATE = 0.1
 # Times that the copies are averaged, each after another part of the documents.
 ROUNDS = 4
+# Pieces that the changes are summed up in, each by a task of its own.
+PIECES = 16
 # A smaller corpus is read repeatedly until the network has seen this many words.
 LEAST_WORDS = 2_000_000
 # Different words that a task counts before it hands them on.
@@ -107,20 +109,26 @@ def choose_units(counts: DataFrame) -> Units:
     return Units({bytes(r["word"]): k for r, k in zip(top, place.tolist())}, place[len(top):], n[order][:np.count_nonzero(n)])
 
 
+def _group_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of neighbouring rows, in groups that begin at ``first``; two values are added at a time, as one complex number."""
+    return np.add.reduceat(values.view(np.complex64), first, 0).view(np.float32)
+
+
 class Network:
     """Predicts a unit from its neighbours by a way through a Huffman tree.
 
     At each node the network decides between two branches, and both neighbours
-    bear on every decision.  ``weights`` has a column for each unit as left
-    neighbour, as right neighbour, and for each node.  The last row holds the
-    biases of nodes, which start at the frequencies of their branches.
+    bear on every decision.  ``weights`` has a row for each unit as left
+    neighbour, as right neighbour, and for each node, so that looking one up
+    reads memory in one place.  The last column holds the biases of nodes,
+    which start at the frequencies of their branches.
     """
 
     def __init__(self, counts: np.ndarray):
         self.edge = size = len(counts)
         self.right, self.node = size + 1, 2 * size + 2
-        self.weights = np.zeros((VALUES, self.node + size), np.float32)
-        self.weights[:-1, :self.node] = np.random.default_rng(5).standard_normal((VALUES - 1, self.node)) * 0.3
+        self.weights = np.zeros((self.node + size, VALUES), np.float32)
+        self.weights[:self.node, :-1] = np.random.default_rng(5).standard_normal((VALUES - 1, self.node)).T * 0.3
         heap = [(n, k) for k, n in enumerate(counts.tolist())]
         heapq.heapify(heap)
         parent = np.zeros(2 * size, np.int64)
@@ -128,7 +136,7 @@ class Network:
         for node in range(size, 2 * size - 1):
             (n, a), (m, b) = heapq.heappop(heap), heapq.heappop(heap)
             parent[[a, b]], branch[[a, b]] = node, (1, -1)
-            self.weights[-1, self.node + node - size] = np.log(n / m)
+            self.weights[self.node + node - size, -1] = np.log(n / m)
             heapq.heappush(heap, (n + m, node))
         # The nodes above each unit and the branch taken there, one unit after the other.
         unit, at, steps = np.arange(size), np.arange(size), []
@@ -143,14 +151,14 @@ class Network:
 
     def _decide(self, left: np.ndarray, own: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
         """The hidden layer, and for each node on the ways to ``own``: word, node, branch, weights and score."""
-        hidden = np.tanh(self.weights[:, left] + self.weights[:, right + self.right])
-        hidden[-1] = 1
+        hidden = np.tanh(self.weights.take(left, 0) + self.weights.take(right + self.right, 0))
+        hidden[:, -1] = 1
         length = self.first[own + 1] - self.first[own]
         word = np.repeat(np.arange(len(own)), length)
         at = np.arange(len(word)) + np.repeat(self.first[own] - np.cumsum(length) + length, length)
         nodes, branches = self.nodes[at], self.branches[at]
-        weights = self.weights[:, self.node:].take(nodes, 1)
-        return hidden, word, nodes, branches, weights, np.einsum("ij,ij->j", weights, hidden.take(word, 1)) * branches
+        weights = self.weights[self.node:].take(nodes, 0)
+        return hidden, word, nodes, branches, weights, np.einsum("ij,ij->i", weights, hidden.take(word, 0)) * branches
 
     def log_chances(self, left: np.ndarray, own: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Log-probability of each unit between its neighbours."""
@@ -158,24 +166,24 @@ class Network:
         return -np.bincount(word, np.log1p(np.exp(-scores)), len(own))
 
     def learn(self, left: np.ndarray, own: np.ndarray, right: np.ndarray, squares: np.ndarray) -> None:
-        """One step by Adagrad, with ``squares`` of earlier gradients for each column."""
+        """One step by Adagrad, with ``squares`` of earlier gradients for each row of the weights."""
         if self.edge < 2:
             return
         hidden, word, nodes, branches, weights, scores = self._decide(left, own, right)
         missed = -branches / (1 + np.exp(scores))
-        weights *= missed
-        back = np.add.reduceat(weights, np.flatnonzero(np.diff(word, prepend=-1)), 1) * (1 - hidden ** 2)
+        weights *= missed[:, None]
+        back = _group_sums(weights, np.flatnonzero(np.diff(word, prepend=-1))) * (1 - hidden ** 2)
 
-        def step(columns: np.ndarray, start: int, gradient: Callable[[np.ndarray], np.ndarray]) -> None:
-            order = np.argsort(columns.astype(np.uint16), kind="stable")
-            first = np.flatnonzero(np.diff(columns[order], prepend=-1))
-            sums, at = np.add.reduceat(gradient(order), first, 1), columns[order[first]] + start
-            squares[at] += np.square(sums).mean(0)
-            self.weights[:, at] -= sums * (RATE / np.sqrt(squares[at]))
+        def step(rows: np.ndarray, start: int, gradient: Callable[[np.ndarray], np.ndarray]) -> None:
+            order = np.argsort(rows.astype(np.uint16), kind="stable")
+            first = np.flatnonzero(np.diff(rows[order], prepend=-1))
+            sums, at = _group_sums(gradient(order), first), rows[order[first]] + start
+            squares[at] = seen = squares.take(at) + np.einsum("ij,ij->i", sums, sums) / VALUES
+            self.weights[at] = self.weights.take(at, 0) - sums * (RATE / np.sqrt(seen))[:, None]
 
-        step(nodes, self.node, lambda order: hidden.take(word[order], 1) * missed[order])
-        step(left, 0, lambda order: back.take(order, 1))
-        step(right, self.right, lambda order: back.take(order, 1))
+        step(nodes, self.node, lambda order: hidden.take(word[order], 0) * missed[order, None])
+        step(left, 0, lambda order: back.take(order, 0))
+        step(right, self.right, lambda order: back.take(order, 0))
 
 
 def contexts(texts: list[bytes], edge: int, size: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -213,6 +221,12 @@ def read_units(documents: DataFrame, units: Units) -> DataFrame:
         read, f"row long, doc_id {id_type}, units binary, rare array<binary>")
 
 
+def _mean_change(total: np.ndarray) -> np.ndarray:
+    """The mean of summed changes of weights, over the copies that changed them."""
+    rows = total.reshape(-1, VALUES + 1)
+    return (rows[:, :-1] / np.maximum(rows[:, -1:], 1)).astype(np.float32)
+
+
 def train(texts: DataFrame, counts: np.ndarray) -> Network:
     """Train a network on all texts, given as units."""
     network, context = Network(counts), texts.sparkSession.sparkContext
@@ -224,21 +238,26 @@ def train(texts: DataFrame, counts: np.ndarray) -> Network:
             start = broadcast.value
             own = copy.copy(start)
             own.weights = start.weights.copy()
-            squares = np.full(own.weights.shape[1], 1e-6, np.float32)
+            squares = np.full(len(own.weights), 1e-6, np.float32)
             for batch in batches:
                 for _ in range(repeats):
                     for left, unit, right, _ in contexts(batch.column(0).to_pylist(), own.edge, STEP_WORDS):
                         own.learn(left, unit, right, squares)
             change = own.weights - start.weights
-            moved = change.any(0, keepdims=True)
-            yield pa.RecordBatch.from_arrays([pa.array([np.concatenate([change, moved]).tobytes()], pa.binary())], ["change"])
+            moved = change.any(1, keepdims=True)
+            pieces = np.array_split(np.hstack([change, moved]), PIECES)
+            yield pa.RecordBatch.from_arrays([pa.array(range(PIECES), pa.int32()), pa.array([p.tobytes() for p in pieces], pa.binary())],
+                                             ["piece", "change"])
 
         # One copy for each core, so what they send does not grow with the corpus.
         part = texts.filter(F.col("row") % ROUNDS == turn).select("units").coalesce(context.defaultParallelism)
-        changes = part.mapInArrow(learn, "change binary").rdd.map(lambda r: np.frombuffer(r["change"], np.float32).astype(float))
-        total = changes.treeReduce(np.add).reshape(VALUES + 1, -1)
+        changes = part.mapInArrow(learn, "piece int, change binary").rdd.map(
+            lambda r: (r["piece"], np.frombuffer(r["change"], np.float32).astype(float)))
+        # Only the averages come back here, a piece at a time.
+        means = dict(changes.reduceByKey(np.add).mapValues(_mean_change).collect())
+        broadcast.destroy()
         network = copy.copy(network)
-        network.weights = (network.weights + total[:-1] / np.maximum(total[-1], 1)).astype(np.float32)
+        network.weights = network.weights + np.concatenate([means[k] for k in range(PIECES)])
     return network
 
 
