@@ -16,7 +16,7 @@ import tiktoken
 import xxhash
 
 from tests.conftest import data_dir
-from topupflow.llm import (byte_bpe, decontamination, language_id, pseudo_likelihood, quality_rules, sharding,
+from topupflow.llm import (byte_bpe, common, decontamination, language_id, pseudo_likelihood, quality_rules, sharding,
                            simhash_dedup, suffix_dedup, toxicity, training_order)
 from topupflow.llm.components import component_roots
 
@@ -357,3 +357,10 @@ def test_averaged_changes_count_only_copies_that_changed_a_weight():
     changes[0], changes[1] = 6, 5
     changes[:, -1] = 2, 1, 0
     assert pseudo_likelihood._mean_change(changes.ravel())[:, 0].tolist() == [3, 5, 0]
+
+
+def test_memory_is_released_after_a_task(monkeypatch):
+    calls = []
+    monkeypatch.setattr(common, "release_memory", lambda: calls.append("released"))
+    work = common.with_memory_released(lambda batches: (calls.append(b) or b for b in batches))
+    assert list(work(iter([1, 2]))) == [1, 2] and calls == [1, 2, "released"]
