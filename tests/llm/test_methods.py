@@ -6,6 +6,7 @@ import glob
 import hashlib
 import os
 import random
+import re
 import tracemalloc
 from collections import Counter
 
@@ -45,6 +46,41 @@ def test_repeated_passages_match_brute_force(spark):
     assert sorted(map(tuple, suffix_dedup.removal_report(documents, size, 12).collect())) == expected
 
 
+def test_passages_of_many_short_words_are_cut(spark):
+    rng = random.Random(9)
+    words = [[f"{a}{rng.randrange(10**5)}" for _ in range(n)] for a, n in (("p", 51), ("q", 50), ("r", 80), ("s", 80))]
+    passage, shorter, before, after = (" ".join(w) for w in words)
+    assert len(passage) < suffix_dedup.MIN_BYTES
+    wrapped = passage.replace(" ", "\n", 20)
+    texts = [f"{before} {passage} one", f"two {wrapped} {after}", f"three {shorter} four", f"five {shorter} six"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = [r["text"] for r in suffix_dedup.drop_repeated_passages(documents).sort("doc_id").collect()]
+    assert kept == [f"{before}  one", f"two  {after}", *texts[2:]]
+
+
+def test_repeated_words_match_brute_force(spark):
+    size, rng = 9, random.Random(7)
+    passages = [rng.choices(["a", "b", "été", "cd"], k=n) for n in (9, 12, 30)]
+    texts = []
+    for k in range(120):
+        words = [f"w{rng.randrange(300)}" for _ in range(rng.randrange(20))]
+        for _ in range(rng.randrange(3)):
+            words += rng.choice(passages)[rng.randrange(4):] + [f"x{k}"]
+        texts.append("".join(w + rng.choice([" ", "\n", " \t"]) for w in words))
+    texts += ["a " * 50, " b a" * 20, "", texts[3], " \n "]
+    places = [[m.span() for m in re.finditer("[^ \t\n]+", t)] for t in texts]
+    strings = [[tuple(t[a:b] for a, b in p[k:k + size]) for k in range(len(p) - size + 1)] for t, p in zip(texts, places)]
+    seen = Counter(w for found in strings for w in found)
+    expected = []
+    for text, place, found in zip(texts, places, strings):
+        gone = {c for k, w in enumerate(found) if seen[w] > 1 for c in range(place[k][0], place[k + size - 1][1])}
+        expected.append("".join(c for k, c in enumerate(text) if k not in gone))
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for bucket in (3, 7):
+        kept = suffix_dedup.drop_repeated_passages(documents, min_words=size, bucket_words=bucket).sort("doc_id")
+        assert [r["text"] for r in kept.collect()] == expected
+
+
 def _roots(codes, bits, same=0):
     near = (np.bitwise_count(codes[:, None] ^ codes) <= bits) & ((codes[:, None] ^ codes) & np.uint64(same) == 0)
     root = np.arange(len(codes))
